@@ -14,6 +14,7 @@ from tillroll.functions.money import month_index, round_money, year_month
 from tillroll.functions.ranking import prefix_sums
 from tillroll.model import Star
 from tillroll.operators.revenue import fact_month
+from tillroll.operators.star import DIM_CUSTOMER_SQL, FACT_INVOICE_LINE_SQL
 
 
 def rfm_exact(fact: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ def rfm_quintile_scores(star: Star) -> DataFrame:
     ``1 + floor(5 * W / N)`` where W counts customers strictly worse. Equal
     values score equally."""
     base = rfm(star)
-    n = base.agg(F.count("*").alias("_N"))
+    n = base.agg(F.count("*").alias("_cnt_all"))
     r = _worse_counts(base, "recency_days", True)
     f = _worse_counts(base, "frequency", False)
     m = _worse_counts(base, "monetary", False)
@@ -150,7 +151,7 @@ def rfm_quintile_scores(star: Star) -> DataFrame:
               .crossJoin(F.broadcast(n)))
 
     def score(c):
-        return (F.floor(F.col(f"_worse_{c}") * 5 / F.col("_N")) + 1).cast("int")
+        return (F.floor(F.col(f"_worse_{c}") * 5 / F.col("_cnt_all")) + 1).cast("int")
 
     return (scored.select("customer_id", score("recency_days").alias("r_score"),
                           score("frequency").alias("f_score"), score("monetary").alias("m_score"))
@@ -163,7 +164,7 @@ def value_at_rank(values: DataFrame, col: str, rank: F.Column) -> DataFrame:
     ascending order; ``rank`` may reference ``_N`` (the row count)."""
     counts = values.groupBy(col).agg(F.count("*").alias("_n"))
     ranked = prefix_sums(counts, [F.asc(col)], {"_cum": F.col("_n")})
-    n = values.agg(F.count("*").alias("_N"))
+    n = values.agg(F.count("*").alias("_cnt_all"))
     return (ranked.crossJoin(F.broadcast(n))
             .where((F.col("_cum") - F.col("_n") <= rank) & (rank < F.col("_cum")))
             .select(F.col(col).alias("_value")))
@@ -173,10 +174,10 @@ def monetary_p99_cap(star: Star, q: float = 0.99) -> DataFrame:
     """Each customer's RFM spend capped at the q-quantile of all customers'
     spend (linear interpolation between order statistics)."""
     base = rfm(star)
-    n = base.agg(F.count("*").alias("_N"))
-    h = F.lit(q) * (F.col("_N") - 1)
+    n = base.agg(F.count("*").alias("_cnt_all"))
+    h = F.lit(q) * (F.col("_cnt_all") - 1)
     lo_rank = F.floor(h)
-    hi_rank = F.least(lo_rank + 1, F.col("_N") - 1)
+    hi_rank = F.least(lo_rank + 1, F.col("_cnt_all") - 1)
     lo = value_at_rank(base, "monetary", lo_rank).select(F.col("_value").alias("_lo"))
     hi = value_at_rank(base, "monetary", hi_rank).select(F.col("_value").alias("_hi"))
     cap = (n.crossJoin(lo).crossJoin(hi)
@@ -184,3 +185,87 @@ def monetary_p99_cap(star: Star, q: float = 0.99) -> DataFrame:
     return (base.crossJoin(F.broadcast(cap))
             .select("customer_id", "monetary", "cap", F.least("monetary", "cap").alias("monetary_capped"))
             .orderBy(F.desc("monetary"), "customer_id"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the feed tables, for the tests.
+
+_WITH = f"WITH fact AS ({FACT_INVOICE_LINE_SQL}), dim_customer AS ({DIM_CUSTOMER_SQL})"
+
+RFM_SQL = f"""{_WITH}
+SELECT customer_id,
+  CAST(date_diff('day', max(date_key), (SELECT max(date_key) FROM fact)) AS INT) AS recency_days,
+  CAST(count(DISTINCT invoice_no) AS BIGINT) AS frequency,
+  CAST(round(sum(line_revenue), 2) AS DOUBLE) AS monetary
+FROM fact GROUP BY customer_id ORDER BY monetary DESC, customer_id
+"""
+
+COHORT_ACTIVITY_SQL = f"""{_WITH},
+act AS (SELECT DISTINCT customer_id, date_trunc('month', date_key) AS m FROM fact),
+coh AS (SELECT customer_id, min(m) AS c FROM act GROUP BY customer_id)
+SELECT a.customer_id, strftime(c.c, '%Y-%m') AS cohort, strftime(a.m, '%Y-%m') AS ym,
+  CAST(date_diff('month', c.c, a.m) AS INT) AS period
+FROM act a JOIN coh c USING (customer_id)
+"""
+
+COHORT_SIZES_SQL = f"""
+SELECT cohort, CAST(count(*) AS BIGINT) AS cohort_size FROM ({COHORT_ACTIVITY_SQL}) WHERE period = 0
+GROUP BY cohort ORDER BY cohort
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH a AS ({COHORT_ACTIVITY_SQL}),
+n AS (SELECT cohort, period, count(*) AS active FROM a WHERE period BETWEEN 0 AND 11 GROUP BY 1, 2)
+SELECT n.cohort, n.period, CAST(n.active AS DOUBLE) / s.active AS retention
+FROM n JOIN n s ON s.cohort = n.cohort AND s.period = 0
+ORDER BY 1, 2
+"""
+
+COHORT_MATRIX_SQL = f"""
+SELECT cohort, {", ".join(f"max(CASE WHEN period = {k} THEN retention END) AS p{k}" for k in range(12))}
+FROM ({COHORT_RETENTION_SQL}) GROUP BY cohort ORDER BY cohort
+"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = f"""{_WITH}
+SELECT strftime(date_key, '%Y-%m') AS year_month, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+  CAST(count(DISTINCT invoice_no) AS BIGINT) AS invoices, CAST(count(*) AS BIGINT) AS lines
+FROM fact GROUP BY 1 ORDER BY 1
+"""
+
+NEW_VS_RETURNING_REVENUE_SQL = f"""{_WITH},
+first_month AS (SELECT customer_id, strftime(min(date_key), '%Y-%m') AS cohort FROM fact GROUP BY customer_id),
+t AS (SELECT f.*, strftime(f.date_key, '%Y-%m') AS ym, fm.cohort FROM fact f JOIN first_month fm USING (customer_id))
+SELECT ym AS year_month,
+  CAST(round(COALESCE(sum(line_revenue) FILTER (WHERE cohort = ym), 0), 2) AS DOUBLE) AS new_revenue,
+  CAST(round(COALESCE(sum(line_revenue) FILTER (WHERE cohort < ym), 0), 2) AS DOUBLE) AS returning_revenue,
+  CAST(count(DISTINCT customer_id) FILTER (WHERE cohort = ym) AS BIGINT) AS new_customers,
+  CAST(count(DISTINCT customer_id) FILTER (WHERE cohort < ym) AS BIGINT) AS returning_customers
+FROM t GROUP BY ym ORDER BY ym
+"""
+
+CUSTOMER_MULTI_COUNTRY_SQL = f"""{_WITH},
+m AS (SELECT customer_id, count(*) AS n, list_sort(list(country)) AS countries FROM dim_customer
+      GROUP BY customer_id HAVING count(*) >= 2)
+SELECT m.customer_id, CAST(m.n AS BIGINT) AS n_countries, m.countries,
+  CAST(round((SELECT sum(line_revenue) FROM fact f WHERE f.customer_id = m.customer_id), 2) AS DOUBLE) AS revenue
+FROM m ORDER BY m.customer_id
+"""
+
+RFM_QUINTILE_SCORES_SQL = f"""
+WITH r AS ({RFM_SQL}), n AS (SELECT count(*) AS n FROM r),
+s AS (
+  SELECT a.customer_id,
+    CAST(1 + floor(5.0 * (SELECT count(*) FROM r b WHERE b.recency_days > a.recency_days) / n.n) AS INT) AS r_score,
+    CAST(1 + floor(5.0 * (SELECT count(*) FROM r b WHERE b.frequency < a.frequency) / n.n) AS INT) AS f_score,
+    CAST(1 + floor(5.0 * (SELECT count(*) FROM r b WHERE b.monetary < a.monetary) / n.n) AS INT) AS m_score
+  FROM r a, n)
+SELECT customer_id, r_score, f_score, m_score,
+  CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code
+FROM s ORDER BY customer_id
+"""
+
+MONETARY_P99_CAP_SQL = f"""
+WITH r AS ({RFM_SQL}), c AS (SELECT quantile_cont(monetary, 0.99) AS cap FROM r)
+SELECT customer_id, monetary, c.cap, least(monetary, c.cap) AS monetary_capped FROM r, c
+ORDER BY monetary DESC, customer_id
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.model import FACT_COLUMNS, Star
+from tillroll.operators.star import DIM_CUSTOMER_SQL, DIM_DATE_SQL, FACT_INVOICE_LINE_SQL
 
 
 def sales_lines(fact: DataFrame) -> DataFrame:
@@ -60,3 +61,20 @@ def date_bounds(star: Star) -> DataFrame:
 def country_options(star: Star) -> DataFrame:
     """Distinct non-NULL countries of the customer dimension, ascending."""
     return star.dim_customer.select("country").where(F.col("country").isNotNull()).distinct().orderBy("country")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the feed tables, for the tests. The
+# date and country filters use the dashboard jobs' default selection.
+
+_WITH = f"WITH fact AS ({FACT_INVOICE_LINE_SQL}), dim_customer AS ({DIM_CUSTOMER_SQL}), dim_date AS ({DIM_DATE_SQL})"
+
+SALES_LINES_SQL = f"{_WITH} SELECT * FROM fact WHERE quantity > 0 AND unit_price > 0"
+
+RETURN_LINES_SQL = f"{_WITH} SELECT * FROM fact WHERE quantity < 0 OR unit_price <= 0"
+
+DATE_BOUNDS_SQL = f"{_WITH} SELECT min(date_key) AS min_date, max(date_key) AS max_date FROM dim_date"
+
+COUNTRY_OPTIONS_SQL = f"""{_WITH}
+SELECT DISTINCT country FROM dim_customer WHERE country IS NOT NULL ORDER BY country COLLATE "binary"
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import round_money
 from tillroll.model import BUSINESS_COLUMNS, Star
+from tillroll.operators.cleaning import FEED_LINES_SQL
+from tillroll.operators.star import DIM_CUSTOMER_SQL, DIM_DATE_SQL, DIM_PRODUCT_SQL, FACT_INVOICE_LINE_SQL
 
 
 def table_row_counts(star: Star) -> DataFrame:
@@ -115,3 +117,57 @@ def duplicate_line_report(feed_lines: DataFrame) -> DataFrame:
     return (feed_lines.groupBy(*BUSINESS_COLUMNS)
             .agg(F.count("*").alias("copies"), F.count_distinct("source_file").alias("files"))
             .where(F.col("copies") >= 2))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the feed tables, for the tests.
+
+_WITH = (f"WITH fact AS ({FACT_INVOICE_LINE_SQL}), dim_customer AS ({DIM_CUSTOMER_SQL}), "
+         f"dim_product AS ({DIM_PRODUCT_SQL}), dim_date AS ({DIM_DATE_SQL})")
+
+TABLE_ROW_COUNTS_SQL = f"""{_WITH}
+SELECT 'dim_customer' AS tbl, CAST(count(*) AS BIGINT) AS n_rows FROM dim_customer
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'fact_invoice_line', count(*) FROM fact
+"""
+
+FACT_PROFILE_SQL = f"""{_WITH}
+SELECT CAST(count(*) AS BIGINT) AS row_count_fact, min(date_key) AS min_date, max(date_key) AS max_date,
+  CAST(round(sum(line_revenue), 2) AS DOUBLE) AS total_revenue FROM fact
+"""
+
+ROW_QUALITY_SQL = f"""{_WITH}
+SELECT 'negative_revenue' AS metric, CAST(count(*) FILTER (WHERE line_revenue < 0) AS BIGINT) AS value FROM fact
+UNION ALL SELECT 'qty_null_or_zero', count(*) FILTER (WHERE quantity IS NULL OR quantity = 0) FROM fact
+UNION ALL SELECT 'unitprice_null_or_le0', count(*) FILTER (WHERE unit_price IS NULL OR unit_price <= 0) FROM fact
+UNION ALL SELECT 'returns_lines', count(*) FILTER (WHERE quantity < 0 OR invoice_no ILIKE 'c%') FROM fact
+UNION ALL SELECT 'null_customer_id', count(*) FILTER (WHERE customer_id IS NULL OR trim(customer_id, ' ') = '') FROM fact
+UNION ALL SELECT 'null_product_id', count(*) FILTER (WHERE product_id IS NULL OR trim(product_id, ' ') = '') FROM fact
+"""
+
+ORPHAN_COUNTS_SQL = f"""{_WITH}
+SELECT 'orphan_customer_dim' AS metric, CAST(count(*) AS BIGINT) AS value FROM fact f
+  WHERE NOT EXISTS (SELECT 1 FROM dim_customer d WHERE d.customer_id = f.customer_id)
+UNION ALL SELECT 'orphan_product_dim', count(*) FROM fact f
+  WHERE NOT EXISTS (SELECT 1 FROM dim_product d WHERE d.product_id = f.product_id)
+UNION ALL SELECT 'orphan_date_dim', count(*) FROM fact f
+  WHERE NOT EXISTS (SELECT 1 FROM dim_date d WHERE d.date_key = f.date_key)
+"""
+
+DATA_QUALITY_REPORT_SQL = f"""
+SELECT 'row_count_fact' AS metric, CAST(row_count_fact AS VARCHAR) AS value FROM ({FACT_PROFILE_SQL})
+UNION ALL SELECT 'min_date', strftime(min_date, '%Y-%m-%d') FROM ({FACT_PROFILE_SQL})
+UNION ALL SELECT 'max_date', strftime(max_date, '%Y-%m-%d') FROM ({FACT_PROFILE_SQL})
+UNION ALL SELECT metric, CAST(value AS VARCHAR) FROM ({ROW_QUALITY_SQL})
+UNION ALL SELECT metric, CAST(value AS VARCHAR) FROM ({ORPHAN_COUNTS_SQL})
+UNION ALL SELECT 'total_revenue', CAST(CAST(round(sum(line_revenue), 2) AS DECIMAL(38,2)) AS VARCHAR)
+  FROM ({FACT_INVOICE_LINE_SQL})
+"""
+
+DUPLICATE_LINE_REPORT_SQL = f"""
+WITH feed AS ({FEED_LINES_SQL})
+SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country,
+  CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT source_file) AS BIGINT) AS files
+FROM feed GROUP BY ALL HAVING count(*) >= 2
+"""

@@ -10,6 +10,8 @@ sums over the fanned-out lines, and distinct counts are unaffected by it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ from tillroll.model import Slice, Star
 from tillroll.operators.customers import first_months, retention_from_activity
 from tillroll.operators.filters import filter_dates, selected_customers
 from tillroll.operators.revenue import fact_month
+from tillroll.operators.star import DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL, FACT_INVOICE_LINE_SQL
+
+
+# The selection the dashboard jobs run with: it starts mid-month on purpose,
+# and one of its countries contains an apostrophe.
+DEFAULT_SLICE = Slice(dt.date(2022, 3, 15), dt.date(2023, 12, 31),
+                      ("United Kingdom", "France", "Côte d'Ivoire", "Unspecified"))
 
 
 def range_lines(star: Star, sl: Slice) -> DataFrame:
@@ -131,3 +140,83 @@ def slice_cohort_retention(star: Star, sl: Slice, max_period: int = 11) -> DataF
         "period", (month_index(F.col("ym")) - month_index(F.col("cohort"))).cast("int")
     )
     return retention_from_activity(activity, max_period)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for DEFAULT_SLICE, written with the plain
+# line-by-country join (no weights), for the tests.
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+_COUNTRY_LIST = ", ".join(_sql_text(c) for c in DEFAULT_SLICE.countries)
+_WITH = f"""WITH fact AS ({FACT_INVOICE_LINE_SQL}), dim_customer AS ({DIM_CUSTOMER_SQL}),
+dim_product AS ({DIM_PRODUCT_SQL}),
+sliced AS (
+  SELECT f.*, d.country FROM fact f JOIN dim_customer d ON d.customer_id = f.customer_id
+  WHERE f.date_key BETWEEN DATE '{DEFAULT_SLICE.start}' AND DATE '{DEFAULT_SLICE.end}'
+    AND d.country IN ({_COUNTRY_LIST})
+)"""
+
+SLICE_REVENUE_AOV_SQL = f"""{_WITH}
+SELECT CAST(round(sum(line_revenue), 2) AS DOUBLE) AS revenue,
+  CAST(CASE WHEN count(DISTINCT invoice_no) = 0 THEN NULL
+       ELSE sign(CAST(sum(line_revenue) * 10000 AS HUGEINT))
+            * ((2 * abs(CAST(sum(line_revenue) * 10000 AS HUGEINT)) + 100 * count(DISTINCT invoice_no))
+               // (200 * count(DISTINCT invoice_no))) / 100 END AS DOUBLE) AS aov
+FROM sliced
+"""
+
+SLICE_REPEAT_RATE_SQL = f"""{_WITH},
+per AS (SELECT customer_id, count(DISTINCT invoice_no) AS n FROM sliced GROUP BY customer_id)
+SELECT CAST(CASE WHEN count(*) = 0 THEN NULL
+  ELSE (20000 * count(*) FILTER (WHERE n > 1) + count(*)) // (2 * count(*)) / 100 END AS DOUBLE) AS repeat_rate_pct
+FROM per
+"""
+
+SLICE_KPIS_SQL = f"""
+SELECT COALESCE(a.revenue, 0.0) AS revenue, COALESCE(a.aov, 0.0) AS aov, COALESCE(b.repeat_rate_pct, 0.0) AS repeat_rate_pct
+FROM ({SLICE_REVENUE_AOV_SQL}) a, ({SLICE_REPEAT_RATE_SQL}) b
+"""
+
+SLICE_MONTHLY_REVENUE_SQL = f"""{_WITH}
+SELECT strftime(date_key, '%Y-%m') AS year_month, CAST(sum(line_revenue) AS DOUBLE) AS revenue
+FROM sliced GROUP BY 1 ORDER BY 1
+"""
+
+SLICE_TOP_COUNTRIES_SQL = f"""{_WITH}
+SELECT country, CAST(round(sum(line_revenue), 2) AS DOUBLE) AS revenue FROM sliced
+GROUP BY country ORDER BY revenue DESC, country LIMIT 10
+"""
+
+SLICE_TOP_PRODUCTS_SQL = f"""{_WITH}
+SELECT p.product_name, CAST(round(sum(s.line_revenue), 2) AS DOUBLE) AS revenue
+FROM sliced s LEFT JOIN dim_product p USING (product_id)
+GROUP BY p.product_name ORDER BY revenue DESC, p.product_name ASC NULLS LAST LIMIT 10
+"""
+
+SLICE_RFM_SQL = f"""{_WITH}
+SELECT customer_id, CAST(date_diff('day', max(date_key), DATE '{DEFAULT_SLICE.end}') AS INT) AS recency_days,
+  CAST(count(DISTINCT invoice_no) AS BIGINT) AS frequency, CAST(sum(line_revenue) AS DOUBLE) AS monetary
+FROM sliced GROUP BY customer_id ORDER BY sum(line_revenue) DESC, customer_id LIMIT 2000
+"""
+
+SLICE_COHORT_RETENTION_SQL = f"""{_WITH},
+coh AS (SELECT customer_id, date_trunc('month', min(date_key)) AS c FROM fact GROUP BY customer_id),
+act AS (SELECT DISTINCT customer_id, date_trunc('month', date_key) AS m FROM sliced),
+per AS (SELECT strftime(coh.c, '%Y-%m') AS cohort, date_diff('month', coh.c, act.m) AS period, act.customer_id
+        FROM act JOIN coh USING (customer_id)),
+n AS (SELECT cohort, period, count(DISTINCT customer_id) AS active FROM per WHERE period BETWEEN 0 AND 11 GROUP BY 1, 2)
+SELECT n.cohort, CAST(n.period AS INT) AS period, CAST(n.active AS DOUBLE) / s.active AS retention
+FROM n JOIN n s ON s.cohort = n.cohort AND s.period = 0 ORDER BY 1, 2
+"""
+
+FILTER_DATES_SQL = f"""{_WITH}
+SELECT * FROM fact WHERE date_key BETWEEN DATE '{DEFAULT_SLICE.start}' AND DATE '{DEFAULT_SLICE.end}'
+"""
+
+FILTER_COUNTRIES_SQL = f"""{_WITH}
+SELECT f.*, d.country FROM fact f JOIN dim_customer d ON d.customer_id = f.customer_id
+WHERE d.country IN ({_COUNTRY_LIST})
+"""

@@ -25,10 +25,7 @@ from tillroll.operators import (approx, baskets, cleaning, customers, filters, i
 from tillroll.plans import dashboard, storage, warehouse
 from tillroll.sources import exports, feeds
 
-# The selection the dashboard opens with in these jobs: it starts mid-month on
-# purpose, and its countries include one with an apostrophe.
-DEFAULT_SLICE = Slice(dt.date(2022, 3, 15), dt.date(2023, 12, 31),
-                      ("United Kingdom", "France", "Côte d'Ivoire", "Unspecified"))
+DEFAULT_SLICE = sliced.DEFAULT_SLICE
 
 # Cut-off for the incremental refresh: lines that reached the feed before it
 # form the existing model, the rest arrive as the increment.
