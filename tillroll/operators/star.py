@@ -100,3 +100,12 @@ SELECT invoice_date AS date_key, customer_id, stock_code AS product_id, invoice_
   CAST(quantity * unit_price AS DECIMAL(28,4)) AS line_revenue
 FROM ({STG_INVOICE_SQL}) s
 """
+
+
+def star_from_lines(lines: DataFrame) -> Star:
+    """Lazy star straight from raw lines under the engine's column names
+    (loader rules, then staging, then the model), without storing anything."""
+    from tillroll.operators.cleaning import load_raw_lines, stage_invoices
+
+    raw = load_raw_lines(lines)
+    return star_from_staging(stage_invoices(raw), raw)
