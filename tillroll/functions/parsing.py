@@ -7,35 +7,35 @@ time zone: invoice times are wall-clock times and stay zoneless.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip_unicode
 
 # yyyy-MM-dd, optionally followed by a space or T and H:mm or H:mm:ss[.fraction].
-ISO_TS = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?)?$"
+ISO_TS = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
 # M/d/yyyy, optionally followed by a space and H:mm or H:mm:ss.
-US_TS = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+US_TS = r"^\d{1,2}/\d{1,2}/\d{4}(?: \d{1,2}:\d{2}(?::\d{2})?)?$"
+# Separators between the numeric fields of both shapes.
+_FIELD_SEPARATORS = r"[-/ T:.]"
 
 # Plain decimal or scientific notation with an optional sign.
 NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
-def _part(col: Column, pattern: str, idx: int) -> Column:
-    text = F.regexp_extract(col, pattern, idx)
-    return F.when(text == "", F.lit(None)).otherwise(text).cast("int")
+def _ts_from_fields(text: Column, fields: Column) -> Column:
+    def field(i: int, default: int | None = None) -> Column:
+        value = F.try_element_at(fields, F.lit(i)).try_cast("int")
+        return value if default is None else F.coalesce(value, F.lit(default))
 
+    hour, minute, second = field(4, 0), field(5, 0), field(6, 0)
 
-def _build_ts(col: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    hour = F.coalesce(_part(col, pattern, 4), F.lit(0))
-    minute = F.coalesce(_part(col, pattern, 5), F.lit(0))
-    second = F.coalesce(_part(col, pattern, 6), F.lit(0))
-    ts = F.try_make_timestamp_ntz(
-        _part(col, pattern, y), _part(col, pattern, m), _part(col, pattern, d),
-        hour, minute, second,
-    )
-    # make_timestamp rolls second 60 over into the next minute; reject it instead.
-    return F.when(col.rlike(pattern) & (second < 60), ts)
+    def build(year: Column, month: Column, day: Column) -> Column:
+        # make_timestamp rolls second 60 over into the next minute; reject it instead.
+        return F.when(second < 60, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+
+    return (F.when(text.rlike(ISO_TS), build(field(1), field(2), field(3)))
+            .when(text.rlike(US_TS), build(field(3), field(1), field(2))))
 
 
 def parse_invoice_ts(col: Column) -> Column:
@@ -44,8 +44,19 @@ def parse_invoice_ts(col: Column) -> Column:
     ISO dates come first, then month/day/year. Fractions of a second are cut off,
     impossible calendar values (``2023-02-30``, month 13, hour 24) give NULL and
     a wall-clock time inside a daylight-saving gap is kept as written.
+
+    The value is split into its fields once and the fields are bound to a
+    lambda variable: the branches below read them many times, and neither
+    common-subexpression elimination (which skips conditional branches) nor
+    filter push-down (which inlines aliases) would otherwise avoid re-splitting.
     """
-    return F.coalesce(_build_ts(col, ISO_TS, 1, 2, 3), _build_ts(col, US_TS, 3, 1, 2))
+    bound = F.transform(F.array(F.split(col, _FIELD_SEPARATORS)), lambda fields: _ts_from_fields(col, fields))
+    return F.element_at(bound, 1)
+
+
+def with_invoice_ts(df: DataFrame, source: str, target: str) -> DataFrame:
+    """``df`` with ``target`` = :func:`parse_invoice_ts` of column ``source``."""
+    return df.withColumn(target, parse_invoice_ts(F.col(source)))
 
 
 def parse_decimal(col: Column, precision: int, scale: int) -> Column:

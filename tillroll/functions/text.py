@@ -14,9 +14,14 @@ NULL_TOKENS = (
     "nan", "null",
 )
 
-# Leading or trailing run of Unicode white space (tabs, no-break and ideographic
-# spaces included); Java's (?U) flag makes \s follow the Unicode property.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property: tab to carriage return,
+# space, next line, no-break space, ogham space mark, en quad to hair space,
+# line and paragraph separators, narrow no-break, medium mathematical and
+# ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+_CLASS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_EDGE_SPACE = f"^{_CLASS}+|{_CLASS}+$"
 
 
 def null_tokens_to_null(col: Column, tokens=NULL_TOKENS) -> Column:
@@ -24,9 +29,16 @@ def null_tokens_to_null(col: Column, tokens=NULL_TOKENS) -> Column:
     return F.when(col.isin(list(tokens)), F.lit(None).cast("string")).otherwise(col)
 
 
+def has_edge_space(col: Column) -> Column:
+    """True when the first or last character is Unicode white space."""
+    chars = list(WHITE_SPACE)
+    return F.substring(col, 1, 1).isin(chars) | F.substring(col, -1, 1).isin(chars)
+
+
 def strip_unicode(col: Column) -> Column:
-    """Remove all leading and trailing Unicode white space."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Remove all leading and trailing Unicode white space. The regular
+    expression only runs on values that start or end with white space."""
+    return F.when(has_edge_space(col), F.regexp_replace(col, _EDGE_SPACE, "")).otherwise(col)
 
 
 def strip_spaces(col: Column) -> Column:

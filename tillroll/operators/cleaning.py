@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import parse_decimal, parse_invoice_ts
+from tillroll.functions.parsing import parse_decimal, with_invoice_ts
 from tillroll.functions.text import NULL_TOKENS, null_tokens_to_null, strip_spaces, strip_unicode
 from tillroll.model import BUSINESS_COLUMNS
 
@@ -31,9 +31,7 @@ def drop_incomplete(lines: DataFrame) -> DataFrame:
 
 def parse_dates(lines: DataFrame) -> DataFrame:
     """Parse ``invoice_date`` to ``timestamp_ntz`` and drop lines that fail."""
-    return lines.withColumn("invoice_date", parse_invoice_ts(F.col("invoice_date"))).where(
-        F.col("invoice_date").isNotNull()
-    )
+    return with_invoice_ts(lines, "invoice_date", "invoice_date").where(F.col("invoice_date").isNotNull())
 
 
 def strip_text(lines: DataFrame) -> DataFrame:
@@ -96,11 +94,11 @@ def rejection_reasons(lines: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
         missing = missing | cleaned[c].isNull()
     reason = (
         F.when(missing, "missing_field")
-        .when(parse_invoice_ts(F.col("invoice_date")).isNull(), "bad_date")
+        .when(F.col("_parsed_date").isNull(), "bad_date")
         .when(parse_decimal(F.col("quantity"), 28, 6).isNull(), "bad_quantity")
         .when(parse_decimal(F.col("price"), 18, 4).isNull(), "bad_price")
     )
-    return lines.withColumn("reason", reason)
+    return with_invoice_ts(lines, "invoice_date", "_parsed_date").withColumn("reason", reason).drop("_parsed_date")
 
 
 # ---------------------------------------------------------------------------

@@ -76,8 +76,11 @@ def stage_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full rebuild of the six tables from both feeds; (tbl, n_rows)."""
-    root = warehouse_root(spark, data_dir, rebuild=True)
-    return warehouse.table_counts(warehouse.load_star(spark, root))
+    root = storage.new_run_dir(spark, "warehouse")
+    counts = warehouse.build_star_schema(spark, feeds.read_feed_lines(spark, data_dir), root)
+    with _lock:
+        _built[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = root
+    return counts
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,10 +127,11 @@ def build_star_schema(spark: SparkSession, feed_lines: DataFrame, root: str) ->
     defines them (merged dimension rows, not files).
     """
     raw_path = _p(root, "stg_invoice_raw")
-    write_table(load_raw_lines(feed_lines), raw_path)
+    counts = {"stg_invoice_raw": write_table(load_raw_lines(feed_lines), raw_path)}
     raw = spark.read.schema(RAW_STAGED_SCHEMA).parquet(raw_path)
-    _write_star_load(spark, stage_invoices(raw), root, 0, None)
-    return table_counts(load_star(spark, root))
+    counts.update(_write_star_load(spark, stage_invoices(raw), root, 0, None))
+    # A full build is a single load, so the rows written are the table counts.
+    return spark.createDataFrame([(t, counts[t]) for t in TABLES], "tbl string, n_rows bigint")
 
 
 def table_counts(star: Star) -> DataFrame:
