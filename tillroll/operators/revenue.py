@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import month_index, round_money, year_month
 from tillroll.functions.ranking import prefix_sums
 from tillroll.model import Star
+from tillroll.operators.cleaning import STG_INVOICE_SQL
 from tillroll.operators.star import DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL, FACT_INVOICE_LINE_SQL
 
 
@@ -103,6 +104,19 @@ def top_customers(star: Star, n: int = 20) -> DataFrame:
             .limit(n))
 
 
+def line_country_revenue(star: Star) -> DataFrame:
+    """Net revenue per country as recorded on each line (edge spaces removed,
+    missing or blank as ``UNKNOWN``), so every line counts exactly once. Beside
+    :func:`country_revenue` it shows how much the customer-dimension join
+    repeats buyers seen under several countries."""
+    country = F.coalesce(F.nullif(F.btrim(F.col("country"), F.lit(" ")), F.lit("")), F.lit("UNKNOWN"))
+    revenue = (F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast("decimal(28,4)")
+    return (star.stg.groupBy(country.alias("country")).agg(F.sum(revenue).alias("revenue"),
+                                                           F.count("*").alias("lines"))
+            .select("country", round_money(F.col("revenue")).alias("revenue"), "lines")
+            .orderBy(F.desc("revenue"), F.asc_nulls_last("country")))
+
+
 def country_monthly_revenue(star: Star) -> DataFrame:
     """Revenue per customer-dimension country and month (every line once per
     country of its customer). Lines are summed per (customer, month) first."""
@@ -222,3 +236,10 @@ SELECT product_id,
     / CAST(sum(net) OVER () AS DOUBLE) AS cum_share
 FROM p ORDER BY rank
 """
+
+LINE_COUNTRY_REVENUE_SQL = f"""
+SELECT COALESCE(NULLIF(trim(country, ' '), ''), 'UNKNOWN') AS country,
+  CAST(round(sum(CAST(quantity * unit_price AS DECIMAL(28,4))), 2) AS DOUBLE) AS revenue,
+  CAST(count(*) AS BIGINT) AS lines
+FROM ({STG_INVOICE_SQL}) s GROUP BY 1 ORDER BY revenue DESC, country
+"""

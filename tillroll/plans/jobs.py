@@ -228,6 +228,10 @@ def top_customers(spark, data_dir):
     return revenue.top_customers(stored_star(spark, data_dir))
 
 
+def line_country_revenue(spark, data_dir):
+    return revenue.line_country_revenue(stored_star(spark, data_dir))
+
+
 def country_monthly_revenue(spark, data_dir):
     return revenue.country_monthly_revenue(stored_star(spark, data_dir))
 
