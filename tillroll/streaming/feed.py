@@ -168,18 +168,25 @@ def run_dedup_lines(stream: DataFrame, out_root: str) -> DataFrame:
 
 def run_daily_active_customers(stream: DataFrame, out_root: str) -> DataFrame:
     """Exact distinct customers and invoices per invoice day over all arrived
-    lines, from tables of first-seen (day, customer) and (day, invoice) pairs."""
+    lines, from tables of first-seen (day, customer) and (day, invoice) pairs.
+    One streaming query feeds both tables, so each batch is parsed once."""
     spark = stream.sparkSession
     fact = staged_fact(stream).withColumn("year_month", F.date_format("date_key", "yyyy-MM"))
-    customers = fact.select("date_key", "customer_id", "year_month")
-    invoices = fact.select("date_key", "invoice_no", "year_month")
     cpath, ipath = f"{out_root}/day_customers", f"{out_root}/day_invoices"
-    _await([
-        _start(customers, f"{out_root}/_checkpoints/day_customers", f"daycust_{abs(hash(out_root))}",
-               foreach_batch=_append_new_keys(cpath, ["date_key", "customer_id"], "year_month")),
-        _start(invoices, f"{out_root}/_checkpoints/day_invoices", f"dayinv_{abs(hash(out_root))}",
-               foreach_batch=_append_new_keys(ipath, ["date_key", "invoice_no"], "year_month")),
-    ])
+    add_customers = _append_new_keys(cpath, ["date_key", "customer_id"], "year_month")
+    add_invoices = _append_new_keys(ipath, ["date_key", "invoice_no"], "year_month")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            add_customers(batch.select("date_key", "customer_id", "year_month"), batch_id)
+            add_invoices(batch.select("date_key", "invoice_no", "year_month"), batch_id)
+        finally:
+            batch.unpersist()
+
+    keys = fact.select("date_key", "customer_id", "invoice_no", "year_month")
+    _await([_start(keys, f"{out_root}/_checkpoints/daily_active", f"daily_{abs(hash(out_root))}",
+                   foreach_batch=write)])
     c = spark.read.parquet(cpath).groupBy("date_key").agg(F.count("*").alias("customers"))
     i = spark.read.parquet(ipath).groupBy("date_key").agg(F.count("*").alias("invoices"))
     return c.join(i, "date_key", "full").select(
