@@ -17,6 +17,7 @@ def make_lines(spark, rows):
     return spark.createDataFrame([(*r, "f.csv") for r in rows], SCHEMA)
 
 
+# Every line in this module is made up for the test.
 def line(invoice="1", code="A", desc="MUG", qty="1", when="2022-01-05 10:00:00", price="2.00",
          customer="7", country="UK"):
     return (invoice, code, desc, qty, when, price, customer, country)

@@ -63,6 +63,7 @@ def test_incremental_refresh_equals_full_build(spark, lines):
 def test_refresh_renames_products(spark):
     schema = ("invoice string, stock_code string, description string, quantity string, invoice_date string, "
               "price string, customer_id string, country string, source_file string")
+    # Two made-up lines of one product under different descriptions.
     old = spark.createDataFrame([("1", "A", "ZEBRA MUG", "1", "2022-01-01", "1.00", "7", "UK", "f")], schema)
     new = spark.createDataFrame([("2", "A", "APPLE MUG", "1", "2022-02-01", "1.00", "8", "FR", "g")], schema)
     root = storage.new_run_dir(spark, "test-rename")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Text values that the loaders treat as missing, matched exactly (case-sensitive,
 # untrimmed). These are the default missing-value markers of the pandas CSV reader,
-# which the original export tooling relied on.
+# which the export tooling relied on.
 NULL_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
     "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",

@@ -102,7 +102,7 @@ def rejection_reasons(lines: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the feed tables registered under their
+# Check SQL (DuckDB dialect) over the feed tables registered under their
 # names, used by the tests to check the loader and staging independently.
 
 def _sql_null_tokens(col: str) -> str:

@@ -161,7 +161,7 @@ def rfm_quintile_scores(star: Star) -> DataFrame:
 
 def value_at_rank(values: DataFrame, col: str, rank: F.Column) -> DataFrame:
     """One-row DataFrame with the value at 0-based ``rank`` of ``col`` in
-    ascending order; ``rank`` may reference ``_N`` (the row count)."""
+    ascending order; ``rank`` may use ``_cnt_all`` (the row count)."""
     counts = values.groupBy(col).agg(F.count("*").alias("_n"))
     ranked = prefix_sums(counts, [F.asc(col)], {"_cum": F.col("_n")})
     n = values.agg(F.count("*").alias("_cnt_all"))
@@ -188,7 +188,7 @@ def monetary_p99_cap(star: Star, q: float = 0.99) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the feed tables, for the tests.
+# Check SQL (DuckDB dialect) over the feed tables, for the tests.
 
 _WITH = f"WITH fact AS ({FACT_INVOICE_LINE_SQL}), dim_customer AS ({DIM_CUSTOMER_SQL})"
 

@@ -64,7 +64,7 @@ def country_options(star: Star) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the feed tables, for the tests. The
+# Check SQL (DuckDB dialect) over the feed tables, for the tests. The
 # date and country filters use the dashboard jobs' default selection.
 
 _WITH = f"WITH fact AS ({FACT_INVOICE_LINE_SQL}), dim_customer AS ({DIM_CUSTOMER_SQL}), dim_date AS ({DIM_DATE_SQL})"

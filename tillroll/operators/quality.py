@@ -120,7 +120,7 @@ def duplicate_line_report(feed_lines: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the feed tables, for the tests.
+# Check SQL (DuckDB dialect) over the feed tables, for the tests.
 
 _WITH = (f"WITH fact AS ({FACT_INVOICE_LINE_SQL}), dim_customer AS ({DIM_CUSTOMER_SQL}), "
          f"dim_product AS ({DIM_PRODUCT_SQL}), dim_date AS ({DIM_DATE_SQL})")

@@ -168,7 +168,7 @@ def pareto_product_share(star: Star) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the feed tables, for the tests.
+# Check SQL (DuckDB dialect) over the feed tables, for the tests.
 
 
 _WITH = f"WITH fact AS ({FACT_INVOICE_LINE_SQL}), dim_customer AS ({DIM_CUSTOMER_SQL}), dim_product AS ({DIM_PRODUCT_SQL})"

@@ -143,7 +143,7 @@ def slice_cohort_retention(star: Star, sl: Slice, max_period: int = 11) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for DEFAULT_SLICE, written with the plain
+# Check SQL (DuckDB dialect) for DEFAULT_SLICE, written with the plain
 # line-by-country join (no weights), for the tests.
 
 def _sql_text(value: str) -> str:

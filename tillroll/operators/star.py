@@ -75,7 +75,7 @@ def star_from_staging(stg: DataFrame, stg_raw: DataFrame | None = None) -> Star:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the model tables, built on the staging SQL.
+# Check SQL (DuckDB dialect) for the model tables, built on the staging SQL.
 
 
 DIM_CUSTOMER_SQL = f"""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillroll.model import FACT_COLUMNS, FACT_SCHEMA, RAW_STAGED_SCHEMA, STAGED_SCHEMA, Star
 from tillroll.operators import star as star_ops
 from tillroll.operators.cleaning import load_raw_lines, stage_invoices
-from tillroll.plans.storage import write_table
+from tillroll.plans.storage import shared_dir, write_table
 
 TABLES = ("stg_invoice_raw", "stg_invoice", "dim_customer", "dim_product", "dim_date", "fact_invoice_line")
 VIEWS = ("v_sales", "v_returns", "v_daily_revenue", "v_monthly_revenue", "v_country_revenue",
@@ -169,6 +169,7 @@ def _other_loads(spark: SparkSession, root: str, name: str, load_id: int, schema
     """A dimension without the rows of ``load_id`` itself (so a rerun of that
     load recomputes the same delta). Materialised first: the load's folder is
     about to be replaced."""
+    shared_dir(spark)  # checkpoints go to the session's shared folder
     df = (spark.read.schema(f"{schema}, load_id int").parquet(_p(root, name))
           .where(F.col("load_id") != load_id).drop("load_id").distinct())
     return df.checkpoint(eager=True)
