@@ -4,6 +4,8 @@ import datetime as dt
 import io
 import zipfile
 
+from pyspark.sql import functions as F
+
 from tillroll.model import BUSINESS_COLUMNS
 from tillroll.operators.cleaning import load_raw_lines
 from tillroll.sources.exports import read_export_lines
@@ -88,3 +90,32 @@ def test_workbook_and_csv(spark):
     assert len(got) == 5
     loaded = load_raw_lines(lines)
     assert loaded.count() == 5
+
+
+def test_csv_landing_files_match_python_csv(spark, small_dir):
+    """Every CSV landing file decodes to what Python's csv module reads."""
+    import csv
+
+    from tillroll.sources.exports import header_lookup
+    from tillroll.sources.feeds import alias_map, read_table
+
+    aliases = alias_map(read_table(spark, small_dir, "header_aliases"))
+    files = read_table(spark, small_dir, "export_files")
+    got = read_export_lines(files, aliases).where(~F.lower("source_file").endswith(".xlsx"))
+    lookup = header_lookup(aliases)
+    want = []
+    for row in files.where(~F.lower("path").endswith(".xlsx")).collect():
+        records = [r for r in csv.reader(io.StringIO(bytes(row.content).decode("utf-8-sig"), newline="")) if r]
+        names = [lookup.get(h) for h in records[0]]
+        for rec in records[1:]:
+            values = dict.fromkeys(BUSINESS_COLUMNS)
+            for name, value in zip(names, rec):
+                if name is not None:
+                    values[name] = value
+            want.append(tuple(values[c] for c in BUSINESS_COLUMNS) + (row.path,))
+    got_rows = [tuple(r[c] for c in BUSINESS_COLUMNS) + (r.source_file,) for r in got.collect()]
+    def key(t):
+        return tuple("" if v is None else v for v in t)
+
+    assert sorted(got_rows, key=key) == sorted(want, key=key)
+    assert len(want) > 0

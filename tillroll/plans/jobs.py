@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.model import Star
+from tillroll.operators import star as star_sql
 from tillroll.operators import (approx, baskets, cleaning, customers, filters, invoices, learning,
                                 quality, revenue, sliced)
 from tillroll.plans import dashboard, storage, warehouse
@@ -123,20 +124,38 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.register_views(spark, stored_star(spark, data_dir))
 
 
+# An ad-hoc question over the published names: lines and revenue per month of
+# the customers seen in one country, within a day range, with bound values.
+COUNTRY_MONTHS_SQL = (
+    "SELECT f.year_month, count(*) AS lines, CAST(round(sum(f.line_revenue), 2) AS DOUBLE) AS revenue "
+    "FROM (SELECT *, date_format(date_key, 'yyyy-MM') AS year_month FROM fact_invoice_line) f "
+    "JOIN dim_customer c ON f.customer_id = c.customer_id "
+    "WHERE c.country = :country AND f.date_key BETWEEN :start AND :end "
+    "GROUP BY f.year_month ORDER BY f.year_month"
+)
+
+
 def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ad-hoc query with bound named values over the published views."""
     warehouse.register_views(spark, stored_star(spark, data_dir))
     return warehouse.run_sql(
-        spark,
-        "SELECT f.year_month, count(*) AS lines, round(sum(f.line_revenue), 2) AS revenue "
-        "FROM (SELECT *, date_format(date_key, 'yyyy-MM') AS year_month FROM fact_invoice_line) f "
-        "JOIN dim_customer c ON f.customer_id = c.customer_id "
-        "WHERE c.country = :country AND f.date_key BETWEEN :start AND :end "
-        "GROUP BY f.year_month ORDER BY f.year_month",
+        spark, COUNTRY_MONTHS_SQL,
         {"country": DEFAULT_SLICE.countries[0], "start": DEFAULT_SLICE.start, "end": DEFAULT_SLICE.end},
     )
 
 
+# The same question in DuckDB SQL over the feed tables, for the tests.
+RUN_SQL_SQL = f"""
+WITH fact AS ({star_sql.FACT_INVOICE_LINE_SQL}), dim_customer AS ({star_sql.DIM_CUSTOMER_SQL})
+SELECT strftime(f.date_key, '%Y-%m') AS year_month, CAST(count(*) AS BIGINT) AS lines,
+  CAST(round(sum(f.line_revenue), 2) AS DOUBLE) AS revenue
+FROM fact f JOIN dim_customer c ON f.customer_id = c.customer_id
+WHERE c.country = '{DEFAULT_SLICE.countries[0]}'
+  AND f.date_key BETWEEN DATE '{DEFAULT_SLICE.start}' AND DATE '{DEFAULT_SLICE.end}'
+GROUP BY 1 ORDER BY 1
+"""
+
+
 def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build from the legacy feed plus lines received before the cut-off, then
     add the later lines as an increment; returns the refreshed fact."""

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tillroll.model import FACT_COLUMNS, FACT_SCHEMA, RAW_STAGED_SCHEMA, STAGED_SCHEMA, Star
 from tillroll.operators import star as star_ops
-from tillroll.operators.cleaning import load_raw_lines, stage_invoices
+from tillroll.operators.cleaning import RAW_STAGED_LINES_SQL, STG_INVOICE_SQL, load_raw_lines, stage_invoices
+from tillroll.operators.star import DIM_CUSTOMER_SQL, DIM_DATE_SQL, DIM_PRODUCT_SQL, FACT_INVOICE_LINE_SQL
 from tillroll.plans.storage import shared_dir, write_table
 
 TABLES = ("stg_invoice_raw", "stg_invoice", "dim_customer", "dim_product", "dim_date", "fact_invoice_line")
@@ -211,3 +212,23 @@ def run_sql(spark: SparkSession, sql: str, args=None) -> DataFrame:
     """Run SQL over the published names with bound values: a list binds ``?``
     markers, a dict binds ``:name`` markers."""
     return spark.sql(sql, args=args)
+
+
+# ---------------------------------------------------------------------------
+# Check SQL (DuckDB dialect) over the feed tables, for the tests.
+
+BUILD_STAR_SCHEMA_SQL = f"""
+SELECT 'stg_invoice_raw' AS tbl, CAST(count(*) AS BIGINT) AS n_rows FROM ({RAW_STAGED_LINES_SQL})
+UNION ALL SELECT 'stg_invoice', count(*) FROM ({STG_INVOICE_SQL})
+UNION ALL SELECT 'dim_customer', count(*) FROM ({DIM_CUSTOMER_SQL})
+UNION ALL SELECT 'dim_product', count(*) FROM ({DIM_PRODUCT_SQL})
+UNION ALL SELECT 'dim_date', count(*) FROM ({DIM_DATE_SQL})
+UNION ALL SELECT 'fact_invoice_line', count(*) FROM ({FACT_INVOICE_LINE_SQL})
+"""
+
+WRITE_FACT_LAYOUT_SQL = f"SELECT *, strftime(date_key, '%Y-%m') AS year_month FROM ({FACT_INVOICE_LINE_SQL})"
+
+INCREMENTAL_STAR_REFRESH_SQL = FACT_INVOICE_LINE_SQL
+
+REGISTER_VIEWS_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    [f"('{t}', 'table')" for t in TABLES] + [f"('{v}', 'view')" for v in VIEWS]) + ") AS t(name, kind)"
