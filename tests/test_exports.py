@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.model import BUSINESS_COLUMNS
 from tillroll.operators.cleaning import load_raw_lines
-from tillroll.sources.exports import read_export_lines
+from tillroll.sources.exports import read_csv_invoices, read_export_lines, read_invoices, read_xlsx_invoices
 
 ALIASES = {"InvoiceNo": "Invoice", "UnitPrice": "Price", "CustomerID": "Customer ID"}
 
@@ -119,3 +119,19 @@ def test_csv_landing_files_match_python_csv(spark, small_dir):
 
     assert sorted(got_rows, key=key) == sorted(want, key=key)
     assert len(want) > 0
+
+
+def test_path_readers(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.xlsx").write_bytes(make_workbook())
+    (folder / "b.csv").write_bytes(CSV_CURRENT)
+    (folder / "c.CSV").write_bytes(CSV_CURRENT)
+    every = read_invoices(spark, str(folder), ALIASES)
+    assert every.count() == 6
+    assert read_xlsx_invoices(spark, str(folder), ALIASES).count() == 2
+    csv_only = read_csv_invoices(spark, [str(folder / "b.csv"), str(folder / "c.CSV")], ALIASES)
+    rows = sorted((r.invoice, r.description) for r in csv_only.collect())
+    assert rows == [("500", "MUG, BLUE"), ("500", "MUG, BLUE"), ("502", 'SAY "HI"\nTWICE'),
+                    ("502", 'SAY "HI"\nTWICE')]
+    assert load_raw_lines(csv_only).count() == 4

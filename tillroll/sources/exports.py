@@ -169,3 +169,36 @@ def read_export_lines(files: DataFrame, aliases: dict[str, str]) -> DataFrame:
     n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = files.select("path", "content").repartition(n, F.col("path"))
     return spread.mapInPandas(_decode_files(lookup), EXPORT_SCHEMA)
+
+
+def read_csv_invoices(spark, paths, aliases: dict[str, str], multi_line: bool = True) -> DataFrame:
+    """CSV exports that share one header, read with Spark's CSV source (every
+    column as text, standard quoting) and mapped to the engine's columns.
+
+    ``multi_line`` allows line breaks inside quoted fields; without it files are
+    split into many tasks, which suits exports known to hold none. Files with
+    differing headers belong in :func:`read_invoices`.
+    """
+    from tillroll.sources.feeds import map_columns
+
+    raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+           .option("multiLine", multi_line).option("enforceSchema", False).option("encoding", "UTF-8")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(paths).withColumn("source_file", F.col("_metadata.file_path")))
+    # A byte-order mark, when present, ends up in the first header name.
+    raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
+    return map_columns(raw, aliases)
+
+
+def read_invoices(spark, paths, aliases: dict[str, str]) -> DataFrame:
+    """Any mix of CSV exports and workbooks under ``paths`` (files or folders),
+    each decoded by its suffix and header: workbooks from their first sheet."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return read_export_lines(files, aliases)
+
+
+def read_xlsx_invoices(spark, paths, aliases: dict[str, str]) -> DataFrame:
+    """Workbooks only (first sheet, row 1 as header)."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(paths))
+    return read_export_lines(files, aliases)
