@@ -138,8 +138,8 @@ def _decode_files(lookup: dict[str, str]):
                     yield i, dict(enumerate(record))
 
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
+                out = []
                 rows = workbook_rows(content) if path.lower().endswith(".xlsx") else csv_rows(content)
                 header = None
                 for line_no, cells in rows:
@@ -153,8 +153,9 @@ def _decode_files(lookup: dict[str, str]):
                     rec["source_file"] = path
                     rec["line_no"] = line_no
                     out.append(rec)
-            frame = pd.DataFrame(out, columns=list(EXPORT_COLUMNS))
-            yield frame.astype({c: object for c in BUSINESS_COLUMNS} | {"line_no": "int64"})
+                # One output frame per file keeps memory to one file's lines.
+                frame = pd.DataFrame(out, columns=list(EXPORT_COLUMNS))
+                yield frame.astype({c: object for c in BUSINESS_COLUMNS} | {"line_no": "int64"})
 
     return decode
 
@@ -162,13 +163,20 @@ def _decode_files(lookup: dict[str, str]):
 def read_export_lines(files: DataFrame, aliases: dict[str, str]) -> DataFrame:
     """Raw text lines of every landing file, under the engine's column names.
 
-    Files are spread over tasks by path so that large landing folders decode
-    in parallel; a file without ``Description`` yields NULL descriptions.
+    Each file is decoded whole in one task, so single exports should stay
+    within a task's memory; very large CSV exports belong in
+    :func:`read_csv_invoices`, whose scan splits them. A file without
+    ``Description`` yields NULL descriptions.
     """
     lookup = header_lookup(aliases)
-    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = files.select("path", "content").repartition(n, F.col("path"))
-    return spread.mapInPandas(_decode_files(lookup), EXPORT_SCHEMA)
+    spark = files.sparkSession
+    files = files.select("path", "content")
+    wanted = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < wanted:
+        # A short listing (a table of a few files) is spread over the cores; a
+        # large listing is already split by the scan and is not shuffled.
+        files = files.repartition(wanted, F.col("path"))
+    return files.mapInPandas(_decode_files(lookup), EXPORT_SCHEMA)
 
 
 def read_csv_invoices(spark, paths, aliases: dict[str, str], multi_line: bool = True) -> DataFrame:
@@ -186,7 +194,7 @@ def read_csv_invoices(spark, paths, aliases: dict[str, str], multi_line: bool =
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(paths).withColumn("source_file", F.col("_metadata.file_path")))
     # A byte-order mark, when present, ends up in the first header name.
-    raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
+    raw = raw.toDF(*[c.lstrip("\ufeff") for c in raw.columns])
     return map_columns(raw, aliases)
 
 
