@@ -83,18 +83,33 @@ def _write_load(df: DataFrame, path: str, load_id: int, partition_by: list[str])
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def _only_full_build(table: DataFrame) -> bool:
+    """True when every file of a stored table belongs to load 0 (a full build
+    and no increments), in which case its rows need no merging across loads.
+    Only the file listing is consulted."""
+    return all("/load_id=0/" in f for f in table.inputFiles())
+
+
 def load_star(spark: SparkSession, root: str) -> Star:
     """The stored star, with every load merged."""
     stg = spark.read.schema(f"{STAGED_SCHEMA}, load_id int").parquet(_p(root, "stg_invoice")).drop("load_id")
     fact = (spark.read.schema(f"{FACT_SCHEMA}, year_month string, load_id int")
             .parquet(_p(root, "fact_invoice_line")).drop("load_id"))
     dim_customer = (spark.read.schema("customer_id string, country string, load_id int")
-                    .parquet(_p(root, "dim_customer")).select("customer_id", "country").distinct())
+                    .parquet(_p(root, "dim_customer")))
     dim_date = (spark.read.schema("date_key date, year int, month int, day int, year_month string, load_id int")
-                .parquet(_p(root, "dim_date")).drop("load_id").distinct())
+                .parquet(_p(root, "dim_date")))
     dim_product = (spark.read.schema("product_id string, product_name string, load_id int")
-                   .parquet(_p(root, "dim_product")).groupBy("product_id")
-                   .agg(F.min("product_name").alias("product_name")))
+                   .parquet(_p(root, "dim_product")))
+    single = all(_only_full_build(t) for t in (dim_customer, dim_date, dim_product))
+    dim_customer = dim_customer.select("customer_id", "country")
+    dim_date = dim_date.drop("load_id")
+    dim_product = dim_product.select("product_id", "product_name")
+    if not single:
+        # Increments add pairs, days and smaller names; merge them with the build.
+        dim_customer = dim_customer.distinct()
+        dim_date = dim_date.distinct()
+        dim_product = dim_product.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
     raw = spark.read.schema(RAW_STAGED_SCHEMA).parquet(_p(root, "stg_invoice_raw"))
     return Star(stg=stg, dim_customer=dim_customer, dim_product=dim_product, dim_date=dim_date,
                 fact=fact, stg_raw=raw)
