@@ -77,17 +77,28 @@ def map_columns(lines: DataFrame, aliases: dict[str, str]) -> DataFrame:
     return lines.select(*cols)
 
 
+def spread_short_input(lines: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores
+    (a small snapshot written as one row group) over all cores, since parsing
+    is CPU-bound. Large inputs already come in many splits and are returned
+    unchanged, without a shuffle."""
+    wanted = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < wanted:
+        return lines.repartition(wanted)
+    return lines
+
+
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds as one DataFrame of raw text lines with a ``feed`` column."""
     aliases = alias_map(read_table(spark, data_dir, "header_aliases"))
     current = map_columns(read_table(spark, data_dir, CURRENT_FEED), aliases)
     legacy = map_columns(read_table(spark, data_dir, LEGACY_FEED), aliases)
-    return current.withColumn("feed", F.lit(CURRENT_FEED)).unionByName(
+    return spread_short_input(current.withColumn("feed", F.lit(CURRENT_FEED)).unionByName(
         legacy.withColumn("feed", F.lit(LEGACY_FEED))
-    )
+    ))
 
 
 def read_current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the current system's feed, with its arrival time."""
     aliases = alias_map(read_table(spark, data_dir, "header_aliases"))
-    return map_columns(read_table(spark, data_dir, CURRENT_FEED), aliases)
+    return spread_short_input(map_columns(read_table(spark, data_dir, CURRENT_FEED), aliases))
