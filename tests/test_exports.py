@@ -135,3 +135,20 @@ def test_path_readers(spark, tmp_path):
     assert rows == [("500", "MUG, BLUE"), ("500", "MUG, BLUE"), ("502", 'SAY "HI"\nTWICE'),
                     ("502", 'SAY "HI"\nTWICE')]
     assert load_raw_lines(csv_only).count() == 4
+
+
+def test_export_file_quality_adds_up(spark, small_dir):
+    from tillroll.operators.quality import export_file_quality
+    from tillroll.sources.feeds import alias_map, read_table
+
+    aliases = alias_map(read_table(spark, small_dir, "header_aliases"))
+    lines = read_export_lines(read_table(spark, small_dir, "export_files"), aliases)
+    report = {r.source_file: r for r in export_file_quality(lines).collect()}
+    kept = load_raw_lines(lines).where("quantity IS NOT NULL AND price IS NOT NULL").groupBy("source_file").count()
+    kept = {r.source_file: r["count"] for r in kept.collect()}
+    read = {r.source_file: r["count"] for r in lines.groupBy("source_file").count().collect()}
+    assert set(report) == set(read)
+    for f, r in report.items():
+        assert r.lines == read[f]
+        assert r.lines == r.accepted + r.missing_field + r.bad_date + r.bad_quantity + r.bad_price
+        assert r.accepted == kept.get(f, 0)

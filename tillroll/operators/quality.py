@@ -111,6 +111,20 @@ def data_quality_report(star: Star) -> DataFrame:
     return to_metric_rows(wide, "string")
 
 
+def export_file_quality(export_lines: DataFrame) -> DataFrame:
+    """Per landing file: lines read, lines that reach typed staging and lines
+    rejected for each reason (first reason only), to spot a broken export
+    before it reaches the model."""
+    from tillroll.operators.cleaning import rejection_reasons
+
+    reasons = ["missing_field", "bad_date", "bad_quantity", "bad_price"]
+    tagged = rejection_reasons(export_lines)
+    return (tagged.groupBy("source_file")
+            .agg(F.count("*").alias("lines"), F.count_if(F.col("reason").isNull()).alias("accepted"),
+                 *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
+            .orderBy("source_file"))
+
+
 def duplicate_line_report(feed_lines: DataFrame) -> DataFrame:
     """Business lines (eight raw text columns, NULL equal to NULL) that occur
     more than once across the feeds, with their copy and file counts."""

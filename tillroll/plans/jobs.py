@@ -375,6 +375,20 @@ def returns_by_product(spark, data_dir):
     return invoices.returns_by_product(stored_star(spark, data_dir))
 
 
+def basket_size_profile(spark, data_dir):
+    return invoices.basket_size_profile(stored_star(spark, data_dir))
+
+
+def customer_country_history(spark, data_dir):
+    return invoices.customer_country_history(stored_star(spark, data_dir))
+
+
+def export_file_quality(spark, data_dir):
+    aliases = feeds.alias_map(feeds.read_table(spark, data_dir, "header_aliases"))
+    return quality.export_file_quality(exports.read_export_lines(feeds.read_table(spark, data_dir, "export_files"),
+                                                                 aliases))
+
+
 def late_arrival_profile(spark, data_dir):
     current = feeds.read_current_feed(spark, data_dir)
     return invoices.late_arrival_profile(cleaning.load_raw_lines(current, keep=("received_at",)))
