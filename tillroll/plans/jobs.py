@@ -379,6 +379,14 @@ def basket_size_profile(spark, data_dir):
     return invoices.basket_size_profile(stored_star(spark, data_dir))
 
 
+def negative_lines_by_kind(spark, data_dir):
+    return invoices.negative_lines_by_kind(stored_star(spark, data_dir))
+
+
+def repeat_interval_profile(spark, data_dir):
+    return invoices.repeat_interval_profile(stored_star(spark, data_dir))
+
+
 def customer_country_history(spark, data_dir):
     return invoices.customer_country_history(stored_star(spark, data_dir))
 
