@@ -65,9 +65,8 @@ def heavy_hitters(lines: DataFrame, counters: int = 999) -> DataFrame:
     merged = local.groupBy("product_id").agg(F.sum("lines").alias("lines"))
     # Merging summaries: subtract the (counters+1)-th largest summed counter.
     cut = (merged.orderBy(F.desc("lines")).limit(counters + 1)
-           .agg(F.when(F.count("*") > counters, F.min("lines")).otherwise(F.lit(0)).alias("_cut")))
-    return (merged.crossJoin(F.broadcast(cut))
-            .select("product_id", (F.col("lines") - F.col("_cut")).alias("lines_approx"))
+           .agg(F.when(F.count("*") > counters, F.min("lines")).otherwise(F.lit(0))).scalar())
+    return (merged.select("product_id", (F.col("lines") - cut).alias("lines_approx"))
             .where(F.col("lines_approx") > 0))
 
 
@@ -75,9 +74,9 @@ def approx_top_products(star: Star, report_share: float = 0.004, counters: int =
     """Products on at least ``report_share`` of all lines by a Misra-Gries
     estimate: every product with 0.5% of the lines is returned, none under
     0.4%, and each estimate undercounts by at most 0.1% of the lines."""
-    total = star.fact.agg(F.count("*").alias("_L"))
-    return (heavy_hitters(star.fact, counters).crossJoin(F.broadcast(total))
-            .where(F.col("lines_approx") >= F.lit(report_share) * F.col("_L"))
+    total = star.fact.agg(F.count("*")).scalar()
+    return (heavy_hitters(star.fact, counters)
+            .where(F.col("lines_approx") >= F.lit(report_share) * total)
             .select("product_id", F.col("lines_approx").cast("bigint").alias("lines_approx"))
             .orderBy(F.desc("lines_approx"), "product_id"))
 

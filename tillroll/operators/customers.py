@@ -25,10 +25,10 @@ def rfm_exact(fact: DataFrame) -> DataFrame:
         F.count_distinct("invoice_no").alias("frequency"),
         F.sum("line_revenue").alias("monetary"),
     )
-    last = fact.agg(F.max("date_key").alias("_end"))
-    return per_customer.crossJoin(F.broadcast(last)).select(
+    last = fact.agg(F.max("date_key")).scalar()
+    return per_customer.select(
         "customer_id",
-        F.datediff(F.col("_end"), F.col("last_day")).alias("recency_days"),
+        F.datediff(last, F.col("last_day")).alias("recency_days"),
         "frequency",
         "monetary",
     )
@@ -143,15 +143,14 @@ def rfm_quintile_scores(star: Star) -> DataFrame:
     ``1 + floor(5 * W / N)`` where W counts customers strictly worse. Equal
     values score equally."""
     base = rfm(star)
-    n = base.agg(F.count("*").alias("_cnt_all"))
+    n = base.agg(F.count("*")).scalar()
     r = _worse_counts(base, "recency_days", True)
     f = _worse_counts(base, "frequency", False)
     m = _worse_counts(base, "monetary", False)
-    scored = (base.join(r, "recency_days").join(f, "frequency").join(m, "monetary")
-              .crossJoin(F.broadcast(n)))
+    scored = base.join(r, "recency_days").join(f, "frequency").join(m, "monetary")
 
     def score(c):
-        return (F.floor(F.col(f"_worse_{c}") * 5 / F.col("_cnt_all")) + 1).cast("int")
+        return (F.floor(F.col(f"_worse_{c}") * 5 / n) + 1).cast("int")
 
     return (scored.select("customer_id", score("recency_days").alias("r_score"),
                           score("frequency").alias("f_score"), score("monetary").alias("m_score"))
@@ -159,30 +158,28 @@ def rfm_quintile_scores(star: Star) -> DataFrame:
             .orderBy("customer_id"))
 
 
-def value_at_rank(values: DataFrame, col: str, rank: F.Column) -> DataFrame:
-    """One-row DataFrame with the value at 0-based ``rank`` of ``col`` in
-    ascending order; ``rank`` may use ``_cnt_all`` (the row count)."""
+def value_at_rank(values: DataFrame, col: str, rank: F.Column) -> F.Column:
+    """The value at 0-based ``rank`` of ``col`` in ascending order, as a scalar
+    subquery. The order statistic is found from running counts over the
+    distinct values, so no task sorts all rows."""
     counts = values.groupBy(col).agg(F.count("*").alias("_n"))
     ranked = prefix_sums(counts, [F.asc(col)], {"_cum": F.col("_n")})
-    n = values.agg(F.count("*").alias("_cnt_all"))
-    return (ranked.crossJoin(F.broadcast(n))
-            .where((F.col("_cum") - F.col("_n") <= rank) & (rank < F.col("_cum")))
-            .select(F.col(col).alias("_value")))
+    return (ranked.where((F.col("_cum") - F.col("_n") <= rank) & (rank < F.col("_cum")))
+            .agg(F.max(col)).scalar())
 
 
 def monetary_p99_cap(star: Star, q: float = 0.99) -> DataFrame:
     """Each customer's RFM spend capped at the q-quantile of all customers'
     spend (linear interpolation between order statistics)."""
     base = rfm(star)
-    n = base.agg(F.count("*").alias("_cnt_all"))
-    h = F.lit(q) * (F.col("_cnt_all") - 1)
+    n = base.agg(F.count("*")).scalar()
+    h = F.lit(q) * (n - 1)
     lo_rank = F.floor(h)
-    hi_rank = F.least(lo_rank + 1, F.col("_cnt_all") - 1)
-    lo = value_at_rank(base, "monetary", lo_rank).select(F.col("_value").alias("_lo"))
-    hi = value_at_rank(base, "monetary", hi_rank).select(F.col("_value").alias("_hi"))
-    cap = (n.crossJoin(lo).crossJoin(hi)
-           .select((F.col("_lo") + (h - F.floor(h)) * (F.col("_hi") - F.col("_lo"))).alias("cap")))
-    return (base.crossJoin(F.broadcast(cap))
+    hi_rank = F.least(lo_rank + 1, n - 1)
+    lo = value_at_rank(base, "monetary", lo_rank)
+    hi = value_at_rank(base, "monetary", hi_rank)
+    cap = lo + (h - F.floor(h)) * (hi - lo)
+    return (base.withColumn("cap", cap)
             .select("customer_id", "monetary", "cap", F.least("monetary", "cap").alias("monetary_capped"))
             .orderBy(F.desc("monetary"), "customer_id"))
 

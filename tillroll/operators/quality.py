@@ -75,16 +75,17 @@ def _orphans(fact: DataFrame, fact_key: str, dim: DataFrame, dim_key: str) -> Da
     # Count fact rows per key first: the anti join then sees one row per key.
     per_key = fact.groupBy(fact_key).agg(F.count("*").alias("_n"))
     keys = dim.select(F.col(dim_key).alias(fact_key)).distinct()
-    return per_key.join(keys, fact_key, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n"))
+    return per_key.join(keys, fact_key, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint"))
 
 
 def orphan_counts_wide(star: Star) -> DataFrame:
-    c = _orphans(star.fact, "customer_id", star.dim_customer, "customer_id")
-    p = _orphans(star.fact, "product_id", star.dim_product, "product_id")
-    d = _orphans(star.fact, "date_key", star.dim_date, "date_key")
-    return c.select(F.col("n").alias("orphan_customer_dim")).crossJoin(
-        p.select(F.col("n").alias("orphan_product_dim"))
-    ).crossJoin(d.select(F.col("n").alias("orphan_date_dim")))
+    """The three orphan counts as one row (each a scalar subquery)."""
+    c = _orphans(star.fact, "customer_id", star.dim_customer, "customer_id").scalar()
+    p = _orphans(star.fact, "product_id", star.dim_product, "product_id").scalar()
+    d = _orphans(star.fact, "date_key", star.dim_date, "date_key").scalar()
+    spark = star.fact.sparkSession
+    return spark.range(1).select(c.alias("orphan_customer_dim"), p.alias("orphan_product_dim"),
+                                 d.alias("orphan_date_dim"))
 
 
 def orphan_counts(star: Star) -> DataFrame:
@@ -107,7 +108,11 @@ def data_quality_report(star: Star) -> DataFrame:
     )
     order = ["row_count_fact", "min_date", "max_date", *[name for name, _ in row_metrics()],
              "orphan_customer_dim", "orphan_product_dim", "orphan_date_dim", "total_revenue"]
-    wide = one_scan.crossJoin(orphan_counts_wide(star)).select(*order)
+    c = _orphans(star.fact, "customer_id", star.dim_customer, "customer_id").scalar()
+    p = _orphans(star.fact, "product_id", star.dim_product, "product_id").scalar()
+    d = _orphans(star.fact, "date_key", star.dim_date, "date_key").scalar()
+    wide = one_scan.withColumns({"orphan_customer_dim": c, "orphan_product_dim": p,
+                                 "orphan_date_dim": d}).select(*order)
     return to_metric_rows(wide, "string")
 
 

@@ -156,14 +156,14 @@ def pareto_product_share(star: Star) -> DataFrame:
     """
     per_product = (star.fact.groupBy("product_id").agg(F.sum("line_revenue").alias("net"))
                    .where(F.col("net") > 0))
-    total = per_product.agg(F.sum("net").alias("_total"))
+    total = per_product.agg(F.sum("net")).scalar()
     ranked = prefix_sums(per_product, [F.desc("net"), F.asc_nulls_last("product_id")],
                          {"_cum": F.col("net")})
-    return (ranked.crossJoin(F.broadcast(total))
+    return (ranked
             .select("product_id",
                     F.col("_pos").cast("bigint").alias("rank"),
                     round_money(F.col("net")).alias("revenue"),
-                    (F.col("_cum").cast("double") / F.col("_total").cast("double")).alias("cum_share"))
+                    (F.col("_cum").cast("double") / total.cast("double")).alias("cum_share"))
             .orderBy("rank"))
 
 

@@ -58,8 +58,8 @@ def slice_revenue_aov(star: Star, sl: Slice) -> DataFrame:
     both rounded to 2 places; NULL for an empty slice."""
     per_customer = range_lines(star, sl).groupBy("customer_id").agg(F.sum("line_revenue").alias("rev"))
     revenue = _weighted(per_customer, star, sl, "rev").agg(F.sum("rev").alias("rev"))
-    invoices = slice_customer_invoices(star, sl).agg(F.count_distinct("invoice_no").alias("n"))
-    return revenue.crossJoin(invoices).select(
+    invoices = slice_customer_invoices(star, sl).agg(F.count_distinct("invoice_no")).scalar()
+    return revenue.withColumn("n", invoices).select(
         round_money(F.col("rev")).alias("revenue"),
         F.when(F.col("n") > 0, F.round(F.try_divide(F.col("rev"), F.col("n").cast("decimal(20,0)")), 2))
         .cast("double").alias("aov"),
@@ -77,7 +77,8 @@ def slice_repeat_rate(star: Star, sl: Slice) -> DataFrame:
 
 def slice_kpis(star: Star, sl: Slice) -> DataFrame:
     """Revenue, AOV and repeat rate in one row, missing values reported as 0."""
-    return slice_revenue_aov(star, sl).crossJoin(slice_repeat_rate(star, sl)).select(
+    repeat = slice_repeat_rate(star, sl).select("repeat_rate_pct").scalar()
+    return slice_revenue_aov(star, sl).withColumn("repeat_rate_pct", repeat).select(
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("revenue", "aov", "repeat_rate_pct")]
     )
 
