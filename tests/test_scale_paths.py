@@ -119,3 +119,18 @@ def test_churn_quality(spark, data_root):
     assert auc >= 0.70
     assert abs(pred.churn_probability.mean() - pred.label.mean()) <= 0.05
     assert pred.churn_probability.between(0, 1).all()
+
+
+def test_salted_join_matches_plain_join(spark):
+    from tillroll.functions.skew import hot_keys, salted_join
+
+    rng = random.Random(9)
+    # One made-up key holds half of the big side's rows; duplicates included.
+    big = spark.createDataFrame([("hot" if rng.random() < 0.5 else f"k{rng.randint(0, 40)}", rng.randint(0, 5))
+                                 for _ in range(4000)], "k string, v int")
+    small = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("k1", "c"), ("k2", "d"), ("zz", "e")],
+                                  "k string, w string")
+    assert [r.k for r in hot_keys(big, "k", 8).collect()] == ["hot"]
+    got = sorted(tuple(r) for r in salted_join(big, small, "k", salts=5).select("k", "v", "w").collect())
+    want = sorted(tuple(r) for r in big.join(small, "k").select("k", "v", "w").collect())
+    assert got == want

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.skew import salted_join
 from tillroll.model import FACT_COLUMNS, Star
 from tillroll.operators.star import DIM_CUSTOMER_SQL, DIM_DATE_SQL, FACT_INVOICE_LINE_SQL
 
@@ -48,9 +49,13 @@ def filter_countries(fact: DataFrame, dim_customer: DataFrame, countries) -> Dat
     One output row per line and per selected country its customer was ever
     seen in (not only the line's own country); lines of customers seen in none
     of the countries disappear. An empty list selects all countries.
+
+    The join is salted: a buyer holding a large share of the lines (a
+    marketplace account, or ``UNKNOWN``) is spread over many tasks instead of
+    landing whole in one.
     """
     dims = selected_customers(dim_customer, countries)
-    return fact.select(*FACT_COLUMNS).join(dims, "customer_id").select(*FACT_COLUMNS, "country")
+    return salted_join(fact.select(*FACT_COLUMNS), dims, "customer_id").select(*FACT_COLUMNS, "country")
 
 
 def date_bounds(star: Star) -> DataFrame:
