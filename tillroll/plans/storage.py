@@ -41,7 +41,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     ``overwrite``) and return the number of rows written, counted during the
     write itself."""
     obs = Observation("rows_written")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode(mode)
+    # Bounded file size at any scale: at most this many rows per output file.
+    writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode(mode).option("maxRecordsPerFile", 5_000_000)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -40,25 +40,28 @@ def _p(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def clustered_fact(fact: DataFrame, partitions: int) -> DataFrame:
+def clustered_fact(fact: DataFrame, partitions: int | None = None) -> DataFrame:
     """Fact lines with ``year_month``, range-partitioned by (month, day,
     customer) and sorted by (month, day, customer, product, invoice).
 
     Range partitioning spreads a large month over many tasks (a hash on the
     month alone would put a whole month in one task), and the sort makes the
     Parquet min/max statistics selective for date, customer and product lookups.
+    Without an explicit ``partitions`` the count is left to adaptive execution,
+    which sizes the ranges by the data.
     """
     with_month = fact.select(*FACT_COLUMNS).withColumn("year_month", F.date_format("date_key", "yyyy-MM"))
-    return (with_month.repartitionByRange(partitions, "year_month", "date_key", "customer_id")
-            .sortWithinPartitions("year_month", "date_key", "customer_id", "product_id", "invoice_no"))
+    keys = ["year_month", "date_key", "customer_id"]
+    ranged = (with_month.repartitionByRange(partitions, *keys) if partitions
+              else with_month.repartitionByRange(*keys))
+    return ranged.sortWithinPartitions("year_month", "date_key", "customer_id", "product_id", "invoice_no")
 
 
 def write_fact_layout(fact: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Store the fact partitioned by ``year_month`` (replacing any earlier copy)
     and return the stored rows read back, with ``year_month``."""
     spark = fact.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (clustered_fact(fact, n).write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    (clustered_fact(fact, partitions).write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("year_month").parquet(path))
     return read_fact_layout(spark, path)
 
@@ -130,7 +133,7 @@ def _write_star_load(spark: SparkSession, stg_new: DataFrame, root: str, load_id
     counts["dim_customer"] = _write_load(cust.coalesce(max(1, n // 4)), _p(root, "dim_customer"), load_id, [])
     counts["dim_product"] = _write_load(new_star.dim_product, _p(root, "dim_product"), load_id, [])
     counts["dim_date"] = _write_load(days.coalesce(1), _p(root, "dim_date"), load_id, [])
-    fact = clustered_fact(new_star.fact, n)
+    fact = clustered_fact(new_star.fact)
     counts["fact_invoice_line"] = _write_load(fact, _p(root, "fact_invoice_line"), load_id, ["year_month"])
     return counts
 
