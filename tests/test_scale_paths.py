@@ -134,3 +134,25 @@ def test_salted_join_matches_plain_join(spark):
     got = sorted(tuple(r) for r in salted_join(big, small, "k", salts=5).select("k", "v", "w").collect())
     want = sorted(tuple(r) for r in big.join(small, "k").select("k", "v", "w").collect())
     assert got == want
+
+
+def test_forecast_held_out_month(spark, data_root):
+    """Forecast the last month from the months before it and compare."""
+    from tillroll.model import Star
+    from tillroll.operators import learning
+
+    star = jobs.stored_star(spark, f"{data_root}/sf0.01")
+    held = "2024-11"
+    month = F.date_format("invoice_date", "yyyy-MM")
+    hist = star.stg.where(month < held)
+    fc = learning.next_month_revenue_forecast(Star(stg=hist, dim_customer=star.dim_customer,
+                                                   dim_product=star.dim_product, dim_date=star.dim_date,
+                                                   fact=star.fact))
+    assert {r.year_month for r in fc.collect()} == {held}
+    country = F.coalesce(F.nullif(F.btrim("country", F.lit(" ")), F.lit("")), F.lit("UNKNOWN"))
+    actual = (star.stg.where(month == held).groupBy(country.alias("country"))
+              .agg(F.sum(F.col("quantity") * F.col("unit_price")).cast("double").alias("actual")))
+    both = fc.join(actual, "country", "full").fillna(0.0, ["forecast_revenue", "actual"])
+    r = both.agg(F.sum(F.abs(F.col("forecast_revenue") - F.col("actual"))).alias("err"),
+                 F.sum("actual").alias("total")).first()
+    assert r.err / r.total < 0.9
