@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import month_index, round_money, rounded_ratio
+from tillroll.functions.skew import salted_join
 from tillroll.model import Slice, Star
 from tillroll.operators.customers import first_months, retention_from_activity
 from tillroll.operators.filters import filter_dates, selected_customers
@@ -48,9 +49,11 @@ def _weighted(per_customer: DataFrame, star: Star, sl: Slice, *cols: str) -> Dat
 
 
 def slice_customer_invoices(star: Star, sl: Slice) -> DataFrame:
-    """Distinct (customer, invoice) of the sliced rows."""
+    """Distinct (customer, invoice) of the sliced rows. The selected customers
+    have one row each, so an inner join equals a semi join; it is salted so
+    that a buyer with a large share of the invoices is spread over tasks."""
     pairs = range_lines(star, sl).select("customer_id", "invoice_no").distinct()
-    return pairs.join(customer_weights(star, sl).select("customer_id"), "customer_id", "left_semi")
+    return salted_join(pairs, customer_weights(star, sl).select("customer_id"), "customer_id")
 
 
 def slice_revenue_aov(star: Star, sl: Slice) -> DataFrame:
