@@ -20,19 +20,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import words as W
 from tillroll.llm.fm_index import FmIndex
+from tillroll.llm.members import Members
 from tillroll.llm.tables import stored
 
 GRAM = 8
 #: A representative with more occurrences is compared by window digests.
 FREQUENT = 2000
-#: Words in one index, and bits in a membership table at most.
-INDEX_WORDS, MOST_BITS = 1 << 20, 28
-PARTS = 16
+#: Words in one index.
+INDEX_WORDS = 1 << 20
 
 
 def representatives(found: W.Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,37 +55,7 @@ def representatives(found: W.Words, size: int) -> tuple[np.ndarray, np.ndarray,
     new = np.concatenate(([True], (best[1:] != best[:-1]) | (inside[1:] != inside[:-1] + 1)))
     first = np.flatnonzero(new)
     last = np.concatenate((first[1:], [len(best)])) - 1
-    return runs[best[first]], inside[first], inside[last]
-
-
-class Members:
-    """A bit table of hashes. It may also contain others, but holds all that were put in."""
-
-    def __init__(self, hashes: DataFrame):
-        """hashes: one column `hash`. The table takes 8 bits an entry, up to 2^MOST_BITS."""
-        self.bits = bits = min(MOST_BITS, max(16, (8 * hashes.count()).bit_length()))
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables: dict[int, np.ndarray] = {}
-            for batch in batches:
-                slots = batch["hash"].to_numpy().view(np.uint64) >> np.uint64(64 - bits)
-                parts = slots >> np.uint64(bits - 4)
-                for part in np.unique(parts):
-                    table = tables.setdefault(int(part), np.zeros((1 << bits) // PARTS, np.uint8))
-                    table[slots[parts == part] & np.uint64(len(table) - 1)] = 1
-            packed = [np.packbits(t).tobytes() for t in tables.values()]
-            yield pa.record_batch([pa.array(list(tables), pa.int32()), pa.array(packed, pa.binary())], ["part", "table"])
-
-        part = F.shiftrightunsigned("hash", 60)
-        found = hashes.repartition(PARTS, part).mapInArrow(pack, "part int, table binary").toArrow()
-        self.table = np.zeros((PARTS, (1 << bits) // PARTS // 8), np.uint8)
-        for part, table in zip(found["part"].to_pylist(), found["table"].to_pylist(), strict=True):
-            self.table[part] |= np.frombuffer(table, np.uint8)
-        self.table = self.table.reshape(-1)
-
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        slots = hashes >> np.uint64(64 - self.bits)
-        return (self.table[slots >> np.uint64(3)] >> (np.uint8(7) - (slots & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+    return W.mix(runs[best[first]]), inside[first], inside[last]  # mixed, as the smallest of many hashes are small
 
 
 def count_representatives(docs: DataFrame, size: int) -> DataFrame:
@@ -99,14 +70,14 @@ def count_representatives(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("text").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-STRETCH = "shard long, doc_id long, at int, windows int, words binary"
+STRETCH = "shard long, doc_id long, at int, length int, words binary, settled boolean"
 
 
 def stretches(docs: DataFrame, size: int, repeated: Members, frequent: Members) -> DataFrame:
-    """Stretches that may repeat: shard, doc_id, first word, number of windows, word hashes.
+    """Stretches that may repeat: shard, doc_id, first word, number of words, the words' codes.
 
-    doc_id is NULL for a witness, whose own text is settled. A row without a shard is a repeat found
-    here. Windows of frequent representatives are rows of their own, without words.
+    Settled rows are repeats found here already. Of each such repeat one row goes on as a witness,
+    without a doc_id. Windows of frequent representatives are rows of their own, without words.
     """
     shared = docs.sparkSession.sparkContext.broadcast((repeated, frequent))
 
@@ -120,13 +91,13 @@ def stretches(docs: DataFrame, size: int, repeated: Members, frequent: Members)
                 kept = repeated.holds(hashes)
                 hashes, first, last = hashes[kept], first[kept], last[kept]
                 often = frequent.holds(hashes)
-                single = np.repeat(first[often], last[often] - first[often] + 1)
-                single += np.arange(len(single)) - np.repeat(np.cumsum(last[often] - first[often] + 1) - (last[often] - first[often] + 1), last[often] - first[often] + 1)
+                windows = last - first + 1
+                before = np.cumsum(windows[often]) - windows[often]
+                single = np.repeat(first[often] - before, windows[often]) + np.arange(windows[often].sum())
                 digests = W.joined(found.hashes, size)[single] if len(single) else np.empty(0, np.uint64)
-                yield from _settled(ids, chunk, found, digests, digests, single, np.ones(len(single), np.int64), None)
-                hashes, first, windows = hashes[~often], first[~often], (last - first)[~often] + 1
-                contents = _digests(found.hashes, first, windows + size - 1)
-                yield from _settled(ids, chunk, found, hashes, contents, first, windows, size)
+                yield from _settled(ids, chunk, found, digests, digests, single, np.full(len(single), size), False)
+                hashes, first, lengths = hashes[~often], first[~often], windows[~often] + size - 1
+                yield from _settled(ids, chunk, found, hashes, _digests(found.hashes, first, lengths), first, lengths, True)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(send, STRETCH)
 
@@ -140,23 +111,29 @@ def _digests(hashes: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> np.n
     return out
 
 
-def _settled(ids, chunk, found, shards, contents, first, windows, size) -> Iterator[pa.RecordBatch]:
-    """Rows for stretches of one chunk: those with equal contents are repeats, and one of them goes on as a witness."""
+def _settled(ids, chunk, found, shards, contents, first, lengths, with_words) -> Iterator[pa.RecordBatch]:
+    """Rows for stretches of one chunk: equal contents once, and the ranges of words that repeat within the chunk."""
     if not len(first):
         return
     _, one, which, times = np.unique(contents, return_index=True, return_inverse=True, return_counts=True)
-    again = np.flatnonzero(times[which] > 1)
     row = np.searchsorted(found.rows, first, "right") - 1
     doc, at = ids[chunk.first_row + row], first - found.rows[row]
-    rows = np.concatenate((one, again))
-    is_repeat = np.arange(len(rows)) >= len(one)
-    witness = np.concatenate((times > 1, np.zeros(len(again), bool)))
-    words = [None if size is None or r else found.hashes[first[i] : first[i] + windows[i] + size - 1].tobytes() for i, r in zip(rows, is_repeat, strict=True)]
-    yield pa.record_batch(
-        [pa.array(shards[rows].view(np.int64), mask=is_repeat), pa.array(doc[rows], mask=witness), pa.array(at[rows].astype(np.int32)),
-         pa.array(windows[rows].astype(np.int32)), pa.array(words, pa.binary())],
-        ["shard", "doc_id", "at", "windows", "words"],
-    )
+
+    def rows(which_rows, lengths, witness, words, settled) -> pa.RecordBatch:
+        n = len(which_rows)
+        key = doc[which_rows] if settled else shards[which_rows].view(np.int64)
+        columns = [pa.array(key), pa.array(doc[which_rows], mask=witness), pa.array(at[which_rows].astype(np.int32)),
+                   pa.array(lengths.astype(np.int32)), pa.array(words, pa.binary()), pa.array(np.full(n, settled))]
+        return pa.record_batch(columns, ["shard", "doc_id", "at", "length", "words", "settled"])
+
+    codes = (found.hashes >> np.uint64(32)).astype(np.uint32)
+    words = [codes[first[i] : first[i] + lengths[i]].tobytes() if with_words else None for i in one]
+    yield rows(one, lengths[one], times > 1, words, False)
+    if len(again := np.flatnonzero(times[which] > 1)):
+        ends = first[again] + lengths[again]
+        new = np.concatenate(([True], (row[again[1:]] != row[again[:-1]]) | (first[again[1:]] > ends[:-1])))
+        begin, last = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(again)) - 1
+        yield rows(again[begin], ends[last] - first[again[begin]], np.zeros(len(begin), bool), [None] * len(begin), True)
 
 
 def covered(texts: list[np.ndarray], size: int) -> list[tuple[int, int, int]]:
@@ -209,22 +186,22 @@ def covered(texts: list[np.ndarray], size: int) -> list[tuple[int, int, int]]:
 
 
 def find_repeats(sent: DataFrame, size: int) -> DataFrame:
-    """(doc_id, begin, end) of repeated words, from stretches that lie with all others of their shard."""
+    """(doc_id, begin, end) of repeated words, from stretches that meet all others of their shard.
+
+    Words are compared by 32-bit codes: for a wrong match, all other words of a window must be equal
+    and the codes of the one that differs must collide.
+    """
 
     def settle(rows: list[tuple]) -> Iterator[tuple[int, int, int]]:
         by_content: dict[object, list[tuple]] = {}
         for row in rows:
-            by_content.setdefault(row[4] if row[4] is not None else row[0], []).append(row)
-        alone = []
-        for content, same in by_content.items():
+            by_content.setdefault(row[4] or row[0], []).append(row)
+        for same in by_content.values():
             if len(same) > 1:
-                yield from ((doc, at, at + windows + size - 1) for _, doc, at, windows, _ in same if doc is not None)
-            elif same[0][4] is not None:
-                alone.append(same[0])
-            by_content[content] = same[:1]
-        texts = [same[0] for same in by_content.values() if same[0][4] is not None]
-        if len(texts) > 1 and alone:
-            for text, begin, end in covered([np.frombuffer(t[4], np.uint64) for t in texts], size):
+                yield from ((doc, at, at + length) for _, doc, at, length, _ in same if doc is not None)
+        texts = [same[0] for same in by_content.values() if same[0][4]]
+        if len(texts) > 1:
+            for text, begin, end in covered([np.frombuffer(t[4], np.uint32) for t in texts], size):
                 _, doc, at, _, _ = texts[text]
                 if doc is not None:
                     yield doc, at + begin, at + end
@@ -232,13 +209,17 @@ def find_repeats(sent: DataFrame, size: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, words, shard = [], 0, None
         for batch in batches:
-            for row in zip(*(batch[name].to_pylist() for name in ("shard", "doc_id", "at", "windows", "words")), strict=True):
+            settled = batch.filter(batch["settled"])
+            ends = pc.add(settled["at"], settled["length"])
+            yield pa.record_batch([settled["doc_id"], settled["at"], ends], ["doc_id", "begin", "end"])
+            batch = batch.filter(pc.invert(batch["settled"]))
+            for row in zip(*(batch[name].to_pylist() for name in ("shard", "doc_id", "at", "length", "words")), strict=True):
                 if words > INDEX_WORDS and row[0] != shard:
                     yield as_batch(settle(held))
                     held, words = [], 0
                 shard = row[0]
                 held.append(row)
-                words += len(row[4] or b"") // 8 + 1
+                words += len(row[4] or b"") // 4 + 1
         yield as_batch(settle(held))
 
     def as_batch(found: Iterator[tuple[int, int, int]]) -> pa.RecordBatch:
@@ -246,17 +227,14 @@ def find_repeats(sent: DataFrame, size: int) -> DataFrame:
         return pa.record_batch([pa.array(rows[:, 0]), pa.array(rows[:, 1].astype(np.int32)), pa.array(rows[:, 2].astype(np.int32))], ["doc_id", "begin", "end"])
 
     schema = "doc_id long, begin int, end int"
-    shards = sent.where("shard is not null").repartition("shard").sortWithinPartitions("shard")
-    here = sent.where("shard is null").select("doc_id", F.col("at").alias("begin"), (F.col("at") + F.col("windows") + size - 1).alias("end"))
-    return shards.mapInArrow(search, schema).union(here)
+    return sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, schema)
 
 
 def repeated_parts(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, parts): the word ranges (begin, end) of each text that windows with a copy elsewhere cover."""
     counts = stored(count_representatives(docs, size).where("n > 1"), "representatives")
     repeated, frequent = Members(counts.select("hash")), Members(counts.where(F.col("n") > FREQUENT).select("hash"))
-    sent = stored(stretches(docs, size, repeated, frequent), "stretches")
-    return find_repeats(sent, size).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("parts"))
+    return find_repeats(stretches(docs, size, repeated, frequent), size).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("parts"))
 
 
 def keep_unrepeated(docs: DataFrame, size: int = 35) -> DataFrame:
