@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import words as W
 from tillroll.llm.components import components
+from tillroll.llm.members import Members
 from tillroll.llm.tables import stored
 
 #: The frequency table counts shingles by this many bits of their hash, in PARTS parts.
@@ -95,7 +96,7 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 for shingles in W.shingle_sets(W.words(chunk, W.FOLDED), size):
                     digests = [W.mix(shingles + np.uint64(salt)).sum(dtype=np.uint64).view(np.int64) for salt in (1, 2)]
                     first, matches = prefix(shingles, shared.value, usual, percent) if len(shingles) else (shingles, 1)
-                    rows.append((len(shingles), *digests, first.view(np.int64), matches))
+                    rows.append((len(shingles), *digests, W.mix(first).view(np.int64), matches))
             n, a, b, firsts, matches = zip(*rows, strict=True) if rows else ((),) * 5
             yield pa.record_batch(
                 [batch["doc_id"], pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
@@ -107,32 +108,61 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
-def shingles_of(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, shingles) with the whole set of every text."""
+def lookups(signed: DataFrame, shared: Members) -> DataFrame:
+    """(shingle, doc_id, n, at) for each prefix shingle that another document may have in its prefix."""
+    table = signed.sparkSession.sparkContext.broadcast(shared)
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, sizes = batch["prefix"].flatten(), batch["prefix"].value_lengths().to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(batch)), sizes)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            kept = np.flatnonzero(table.value.holds(shingles.to_numpy().view(np.uint64)))
+            columns = [batch[name].take(pa.array(row[kept])) for name in ("doc_id", "n")]
+            yield pa.record_batch([shingles.take(pa.array(kept)), *columns, pa.array(at[kept])], ["shingle", "doc_id", "n", "at"])
+
+    return signed.select("doc_id", "n", "prefix").mapInArrow(explode, "shingle long, doc_id long, n long, at long")
+
+
+def shingles_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(doc_id, shingles) with the whole sets of the texts in ids (id), and of a few others."""
+    key = F.xxhash64(F.col("doc_id").cast("long"))
+    wanted = docs.sparkSession.sparkContext.broadcast(Members(ids.select(F.xxhash64("id").alias("hash"))))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(wanted.value.holds(batch["key"].to_numpy().view(np.uint64))))
             sets = [s.view(np.int64) for c in W.chunks(batch["text"]) for s in W.shingle_sets(W.words(c, W.FOLDED), size)]
             yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, shingles array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text", key.alias("key")).mapInArrow(read, "doc_id long, shingles array<long>")
 
 
-def _may_link(a: str, b: str, matches: Column, percent: int) -> Column:
-    """Whether the sizes, and what follows a shared shingle in both orders, leave room for the required overlap."""
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the sizes, and what follows the first shared shingle in both orders, leave room for the required overlap."""
     col = lambda side, name: F.col(f"{side}.{name}")
     needed = F.ceil((col(a, "n") + col(b, "n")) * percent / (100 + percent) - 1e-9)
     rest = F.least(col(a, "n") - col(a, "at"), col(b, "n") - col(b, "at")) - 1
-    return (matches + rest >= needed) & (F.least(col(a, "n"), col(b, "n")) >= needed)
+    return (rest + 1 >= needed) & (F.least(col(a, "n"), col(b, "n")) >= needed)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar enough."""
+def matched(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) that share as many shingles of their prefixes as the lower of their numbers of matches."""
+    side = lambda name: signed.select(F.col("doc_id").alias(name), F.col("prefix").alias(f"of_{name}"), F.col("matches").alias(f"for_{name}"))
+    both = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+    return both.where(F.size(F.array_intersect("of_a", "of_b")) >= F.least("for_a", "for_b")).select("a", "b")
+
+
+def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose whole shingle sets are similar enough."""
+    pairs = stored(pairs, "pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = stored(shingles_of(docs, ids, size), "shingles")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     sized = pairs.join(left, "a").join(right, "b").select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
-    return sized.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
+    return stored(sized.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b"), "links")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -146,28 +176,21 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     key = ["n", "digest", "digest2"]
     copies = signed.where("n > 0").groupBy(key).agg(F.min("doc_id").alias("first"))
     distinct = signed.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    lookups = distinct.select("doc_id", "n", "matches", F.posexplode("prefix").alias("at", "shingle"))
-    heads = lookups.groupBy("shingle").agg(F.min(F.struct("doc_id", "n", "at", "matches")).alias("head"), F.count("*").alias("holders"))
-    found = stored(lookups.join(heads.where("holders > 1").drop("holders"), "shingle"), "lookups")
-
-    sets = stored(shingles_of(docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi"), size), "shingles")
-    as_head = found.alias("x").select("x.*", "head.*").toDF("shingle", "doc_id", "n", "matches", "at", "head", "hid", "hn", "hat", "hm")
-    x = as_head.select(F.struct("doc_id", "n", "at", "matches").alias("x"), F.struct(F.col("hid").alias("doc_id"), F.col("hn").alias("n"), F.col("hat").alias("at"), F.col("hm").alias("matches")).alias("h"))
-    to_head = x.where(F.col("x.doc_id") > F.col("h.doc_id")).where(_may_link("x", "h", F.least("x.matches", "h.matches"), percent))
-    links = stored(verified(to_head.select(F.col("x.doc_id").alias("a"), F.col("h.doc_id").alias("b")).distinct(), sets, percent), "links")
-
-    grouped = components(links)
-    placed = found.drop("head").join(grouped.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    repeated = distinct.select(F.explode("prefix").alias("hash")).groupBy("hash").count().where("count > 1").select("hash")
+    found = stored(lookups(distinct, Members(stored(repeated, "repeated"))), "lookups")
+
+    heads = found.groupBy("shingle").agg(F.min("doc_id").alias("head"))
+    to_head = found.join(heads, "shingle").where("doc_id > head").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    links = verified(matched(to_head, distinct), docs, size, percent)
+
+    placed = found.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
     placed = stored(placed.withColumn("component", F.coalesce("component", "doc_id")), "lookups")
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     open_lookups = placed.join(split, "shingle", "left_semi")
     a, b = open_lookups.alias("a"), open_lookups.alias("b")
-    fewest = F.least("a.matches", "b.matches")
     apart = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
-    pairs = a.join(b, apart & _may_link("a", "b", fewest, percent)).groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-    pairs = pairs.agg(F.count("*").alias("shared"), F.min(fewest).alias("needed")).where("shared >= needed").select("a", "b")
-    more = verified(pairs, sets, percent)
-    whole = components(links.union(more))
+    pairs = a.join(b, apart & _may_link("a", "b", percent)).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+    whole = components(links.union(verified(matched(pairs, distinct), docs, size, percent)))
 
     by_copy = copies.join(whole.withColumnRenamed("id", "first"), "first", "left").select(*key, F.coalesce("component", "first").alias("component"))
     return signed.select("doc_id", *key).join(by_copy, key, "left").select(
