@@ -179,8 +179,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     repeated = distinct.select(F.explode("prefix").alias("hash")).groupBy("hash").count().where("count > 1").select("hash")
     found = stored(lookups(distinct, Members(stored(repeated, "repeated"))), "lookups")
 
-    heads = found.groupBy("shingle").agg(F.min("doc_id").alias("head"))
-    to_head = found.join(heads, "shingle").where("doc_id > head").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    place = F.struct("doc_id", "n", "at")
+    heads = found.groupBy("shingle").agg(F.min(place).alias("h"))
+    to_head = found.select("shingle", place.alias("x")).join(heads, "shingle").where(F.col("x.doc_id") > F.col("h.doc_id"))
+    to_head = to_head.where(_may_link("x", "h", percent)).select(F.col("x.doc_id").alias("a"), F.col("h.doc_id").alias("b"))
     links = verified(matched(to_head, distinct), docs, size, percent)
 
     placed = found.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
