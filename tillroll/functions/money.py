@@ -11,17 +11,17 @@ def round_money(col: Column) -> Column:
     return F.round(col, 2).cast("double")
 
 
-def revenue_sum(col: str | Column = "line_revenue") -> Column:
-    """Exact sum of line revenue."""
-    return F.sum(col)
-
-
 def rounded_ratio(numerator: Column, denominator: Column, scale_by: int = 1) -> Column:
     """``scale_by * numerator / denominator`` rounded half away from zero to 2
-    places, as a double; NULL when the denominator is 0 or NULL."""
-    num = numerator.cast("decimal(38,10)") * F.lit(scale_by).cast("decimal(38,0)") if scale_by != 1 \
-        else numerator.cast("decimal(38,10)")
-    return F.round(F.try_divide(num, denominator.cast("decimal(38,0)")), 2).cast("double")
+    places, as a double; NULL when the denominator is 0 or NULL.
+
+    The hundredths are found by whole division, as a decimal quotient would
+    already be rounded before it is rounded to 2 places."""
+    twice = F.abs(numerator.cast("decimal(28,4)")) * F.lit(200 * scale_by)
+    base = F.abs(denominator.cast("decimal(28,4)"))
+    total, unit = twice + base, F.when(base != 0, base * 2)
+    hundredths = F.round((total - total % unit) / unit, 0)
+    return (F.signum(numerator) * F.signum(denominator) * hundredths.cast("double") / 100).cast("double")
 
 
 def year_month(day: Column) -> Column:

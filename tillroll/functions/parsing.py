@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import strip_unicode
 
 # yyyy-MM-dd, optionally followed by a space or T and H:mm or H:mm:ss[.fraction].
-ISO_TS = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
+ISO_TS = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?\z"
 # M/d/yyyy, optionally followed by a space and H:mm or H:mm:ss.
-US_TS = r"^\d{1,2}/\d{1,2}/\d{4}(?: \d{1,2}:\d{2}(?::\d{2})?)?$"
+US_TS = r"^\d{1,2}/\d{1,2}/\d{4}(?: \d{1,2}:\d{2}(?::\d{2})?)?\z"
 # Separators between the numeric fields of both shapes.
 _FIELD_SEPARATORS = r"[-/ T:.]"
 
 # Plain decimal or scientific notation with an optional sign.
-NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def _ts_from_fields(text: Column, fields: Column) -> Column:

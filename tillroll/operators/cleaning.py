@@ -76,7 +76,7 @@ def stage_invoices(raw: DataFrame) -> DataFrame:
         F.to_date("invoice_date").alias("invoice_date"),
         F.col("price").alias("unit_price"),
         F.coalesce(
-            F.regexp_replace("customer_id", r"^(\d+)\.0$", "$1"), F.lit("UNKNOWN")
+            F.regexp_replace("customer_id", r"^(\d+)\.0\z", "$1"), F.lit("UNKNOWN")
         ).alias("customer_id"),
         strip_spaces(F.col("country")).alias("country"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import month_index, round_money, year_month
+from tillroll.functions.money import month_index, round_money, rounded_ratio, year_month
 from tillroll.functions.ranking import prefix_sums
 from tillroll.model import Star
 from tillroll.operators.cleaning import STG_INVOICE_SQL
@@ -135,15 +135,11 @@ def monthly_revenue_yoy(star: Star) -> DataFrame:
     its sum is 0)."""
     cur = monthly_revenue_exact(star).withColumn("_m", month_index(F.col("year_month")))
     prev = cur.select((F.col("_m") + 12).alias("_m"), F.col("revenue").alias("prev"))
-    change = F.try_divide(
-        (F.col("revenue") - F.col("prev")).cast("decimal(38,8)") * F.lit(100).cast("decimal(3,0)"),
-        F.col("prev"),
-    )
     return (cur.join(prev, "_m", "left")
             .select("year_month",
                     round_money(F.col("revenue")).alias("revenue"),
                     round_money(F.col("prev")).alias("prev_year_revenue"),
-                    F.when(F.col("prev") != 0, F.round(change, 2)).cast("double").alias("yoy_change_pct"))
+                    rounded_ratio(F.col("revenue") - F.col("prev"), F.col("prev"), scale_by=100).alias("yoy_change_pct"))
             .orderBy("year_month"))
 
 

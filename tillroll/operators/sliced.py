@@ -64,8 +64,7 @@ def slice_revenue_aov(star: Star, sl: Slice) -> DataFrame:
     invoices = slice_customer_invoices(star, sl).agg(F.count_distinct("invoice_no")).scalar()
     return revenue.withColumn("n", invoices).select(
         round_money(F.col("rev")).alias("revenue"),
-        F.when(F.col("n") > 0, F.round(F.try_divide(F.col("rev"), F.col("n").cast("decimal(20,0)")), 2))
-        .cast("double").alias("aov"),
+        rounded_ratio(F.col("rev"), F.col("n")).alias("aov"),
     )
 
 

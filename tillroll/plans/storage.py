@@ -36,13 +36,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> int:
+                mode: str = "overwrite", replace: str = "static") -> int:
     """Write ``df`` as Parquet at ``path`` (replacing an earlier copy when mode is
     ``overwrite``) and return the number of rows written, counted during the
-    write itself."""
+    write itself. With ``replace`` set to ``dynamic`` only the partitions that
+    ``df`` has rows for are replaced, whatever the session's setting."""
     obs = Observation("rows_written")
     # Bounded file size at any scale: at most this many rows per output file.
-    writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode(mode).option("maxRecordsPerFile", 5_000_000)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode(mode).options(
+        maxRecordsPerFile=5_000_000, partitionOverwriteMode=replace)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -61,7 +61,8 @@ def write_fact_layout(fact: DataFrame, path: str, partitions: int | None = None)
     """Store the fact partitioned by ``year_month`` (replacing any earlier copy)
     and return the stored rows read back, with ``year_month``."""
     spark = fact.sparkSession
-    (clustered_fact(fact, partitions).write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    (clustered_fact(fact, partitions).write.mode("overwrite")
+     .options(maxRecordsPerFile=MAX_RECORDS_PER_FILE, partitionOverwriteMode="static")
      .partitionBy("year_month").parquet(path))
     return read_fact_layout(spark, path)
 
@@ -74,16 +75,8 @@ def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:
 def _write_load(df: DataFrame, path: str, load_id: int, partition_by: list[str]) -> int:
     """Write one load's rows. Load 0 (a full build) replaces the whole table;
     a later load replaces only the partitions it writes."""
-    spark = df.sparkSession
     tagged = df.withColumn("load_id", F.lit(load_id))
-    if load_id == 0:
-        return write_table(tagged, path, partition_by=[*partition_by, "load_id"])
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        return write_table(tagged, path, partition_by=[*partition_by, "load_id"])
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return write_table(tagged, path, partition_by=[*partition_by, "load_id"], replace="dynamic" if load_id else "static")
 
 
 def _only_full_build(table: DataFrame) -> bool:
@@ -121,7 +114,6 @@ def load_star(spark: SparkSession, root: str) -> Star:
 def _write_star_load(spark: SparkSession, stg_new: DataFrame, root: str, load_id: int,
                      existing: Star | None) -> dict[str, int]:
     """Write the staged rows of one load and their dimension deltas and fact."""
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = {"stg_invoice": _write_load(stg_new, _p(root, "stg_invoice"), load_id, [])}
     stored = (spark.read.schema(f"{STAGED_SCHEMA}, load_id int").parquet(_p(root, "stg_invoice"))
               .where(F.col("load_id") == load_id).drop("load_id"))
@@ -130,9 +122,9 @@ def _write_star_load(spark: SparkSession, stg_new: DataFrame, root: str, load_id
     if existing is not None:
         cust = cust.join(existing.dim_customer, ["customer_id", "country"], "left_anti")
         days = days.join(existing.dim_date.select("date_key"), "date_key", "left_anti")
-    counts["dim_customer"] = _write_load(cust.coalesce(max(1, n // 4)), _p(root, "dim_customer"), load_id, [])
+    counts["dim_customer"] = _write_load(cust, _p(root, "dim_customer"), load_id, [])
     counts["dim_product"] = _write_load(new_star.dim_product, _p(root, "dim_product"), load_id, [])
-    counts["dim_date"] = _write_load(days.coalesce(1), _p(root, "dim_date"), load_id, [])
+    counts["dim_date"] = _write_load(days, _p(root, "dim_date"), load_id, [])
     fact = clustered_fact(new_star.fact)
     counts["fact_invoice_line"] = _write_load(fact, _p(root, "fact_invoice_line"), load_id, ["year_month"])
     return counts

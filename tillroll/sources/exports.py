@@ -131,6 +131,7 @@ def _decode_files(lookup: dict[str, str]):
                 yield int(row.get("r")), cells
 
         def csv_rows(content):
+            csv.field_size_limit(2**31 - 1)  # a field may be as long as its file
             text = content.decode("utf-8-sig")
             reader = csv.reader(io.StringIO(text, newline=""))
             for i, record in enumerate(reader, start=1):

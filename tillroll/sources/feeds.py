@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from tillroll.model import BUSINESS_COLUMNS, CANONICAL_HEADERS
 
-# Largest alias table accepted; it is schema metadata and is read on the driver.
-MAX_ALIASES = 10_000
-
 CURRENT_FEED = "invoice_lines"
 LEGACY_FEED = "invoice_lines_legacy"
 
@@ -31,11 +28,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def alias_map(aliases: DataFrame) -> dict[str, str]:
-    """Header alias table as a dict. The table is small by construction (a few
-    header spellings); its size is checked before it is brought to the driver."""
-    rows = aliases.select("alias", "canonical").limit(MAX_ALIASES + 1).collect()
-    if len(rows) > MAX_ALIASES:
-        raise ValueError(f"header alias table has more than {MAX_ALIASES} rows")
+    """The spellings of this engine's own headers as a dict; rows for other headers stay behind."""
+    known = aliases.where(F.col("canonical").isin([head for head, _ in CANONICAL_HEADERS]))
+    rows = known.select("alias", "canonical").distinct().collect()
     return {r["alias"]: r["canonical"] for r in rows}
 
 
@@ -77,28 +72,15 @@ def map_columns(lines: DataFrame, aliases: dict[str, str]) -> DataFrame:
     return lines.select(*cols)
 
 
-def spread_short_input(lines: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores
-    (a small snapshot written as one row group) over all cores, since parsing
-    is CPU-bound. Large inputs already come in many splits and are returned
-    unchanged, without a shuffle."""
-    wanted = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < wanted:
-        return lines.repartition(wanted)
-    return lines
-
-
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds as one DataFrame of raw text lines with a ``feed`` column."""
     aliases = alias_map(read_table(spark, data_dir, "header_aliases"))
     current = map_columns(read_table(spark, data_dir, CURRENT_FEED), aliases)
     legacy = map_columns(read_table(spark, data_dir, LEGACY_FEED), aliases)
-    return spread_short_input(current.withColumn("feed", F.lit(CURRENT_FEED)).unionByName(
-        legacy.withColumn("feed", F.lit(LEGACY_FEED))
-    ))
+    return current.withColumn("feed", F.lit(CURRENT_FEED)).unionByName(legacy.withColumn("feed", F.lit(LEGACY_FEED)))
 
 
 def read_current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the current system's feed, with its arrival time."""
     aliases = alias_map(read_table(spark, data_dir, "header_aliases"))
-    return spread_short_input(map_columns(read_table(spark, data_dir, CURRENT_FEED), aliases))
+    return map_columns(read_table(spark, data_dir, CURRENT_FEED), aliases)
