@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import words as W
 from tillroll.llm.components import components
 from tillroll.llm.members import Members
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import small_batches, stored
 
 #: The frequency table counts shingles by this many bits of their hash, in PARTS parts.
 BITS, PARTS = 20, 16
@@ -53,7 +53,8 @@ def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
         yield packed(list(totals), totals.values())
 
     schema = "part int, counts binary"
-    found = docs.select("text").mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add, schema).toArrow()
+    with small_batches(docs.sparkSession):
+        found = docs.select("text").mapInArrow(count, schema).repartition(PARTS, "part").mapInArrow(add, schema).toArrow()
     table = np.zeros((PARTS, width), np.int64)
     for part, counts in zip(found["part"].to_pylist(), found["counts"].to_pylist(), strict=True):
         table[part] = np.frombuffer(counts, np.int64)

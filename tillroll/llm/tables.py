@@ -2,10 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.storage import new_run_dir
 
+#: Rows sent to Python at a time. Spark's default of 10,000 whole texts takes hundreds of MB a task.
+BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run within it send at most BATCH_ROWS rows to Python at a time; the session's own setting returns after."""
+    before = spark.conf.get(BATCH_SETTING)
+    if not 0 < int(before) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows of df, written to the shared folder once and read from there.
@@ -15,5 +34,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    with small_batches(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
