@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import bpe, decontamination, language, near_duplicates, pii
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import BATCH_ROWS, BATCH_SETTING, stored
 
 
 def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
@@ -44,7 +44,11 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """(doc_id, ids): every text as token ids."""
+    """(doc_id, ids): every text as token ids.
+
+    The caller writes the result, so the session goes on sending BATCH_ROWS rows at a time to Python.
+    """
+    spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
     return bpe.encode_texts(docs)
 
 

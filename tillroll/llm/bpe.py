@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 PATTERN = r""" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Pre-tokens whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 #: One character per byte, none of them white space or special to sentencepiece.
 BYTE_CHARS = [chr(0x100 + b) for b in range(256)]
