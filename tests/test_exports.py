@@ -2,6 +2,7 @@
 
 import datetime as dt
 import io
+import re
 import zipfile
 
 from pyspark.sql import functions as F
@@ -92,6 +93,20 @@ def test_workbook_and_csv(spark):
     assert loaded.count() == 5
 
 
+def test_workbook_without_references(spark):
+    """Rows and cells may leave out their references; they then follow one another."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(make_workbook())) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            if name.endswith("sheet1.xml"):
+                text = re.sub(r' r="([A-H][12]|[123])"', "", text)
+            new.writestr(name, text)
+    files = files_frame(spark, [("a.xlsx", make_workbook()), ("b.xlsx", buf.getvalue())])
+    rows = read_export_lines(files, ALIASES).drop("source_file").collect()
+    assert len(rows) == 4 and len(set(rows)) == 2
+
+
 def test_csv_landing_files_match_python_csv(spark, small_dir):
     """Every CSV landing file decodes to what Python's csv module reads."""
     import csv

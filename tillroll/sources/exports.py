@@ -107,8 +107,11 @@ def _decode_files(lookup: dict[str, str]):
                     if fid in DATE_FORMAT_IDS or (fid in custom and is_date_code(custom[fid])):
                         date_styles.add(i)
             sheet = ET.fromstring(z.read(sheet_path))
+            line_no = 0
             for row in sheet.iter(f"{ns}row"):
-                cells = {}
+                # A row or cell without a reference follows the one before it.
+                line_no = int(row.get("r", line_no + 1))
+                cells, at = {}, -1
                 for c in row.iter(f"{ns}c"):
                     kind = c.get("t", "n")
                     v = c.find(f"{ns}v")
@@ -127,8 +130,9 @@ def _decode_files(lookup: dict[str, str]):
                         value = serial_text(v.text)
                     else:
                         value = number_text(v.text)
-                    cells[col_index(c.get("r"))] = value
-                yield int(row.get("r")), cells
+                    at = col_index(c.get("r")) if c.get("r") else at + 1
+                    cells[at] = value
+                yield line_no, cells
 
         def csv_rows(content):
             csv.field_size_limit(2**31 - 1)  # a field may be as long as its file
