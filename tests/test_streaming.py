@@ -9,7 +9,7 @@ from tillroll.operators import quality, revenue
 from tillroll.operators.star import star_from_lines
 from tillroll.plans.storage import new_run_dir
 from tillroll.sources import feeds
-from tillroll.streaming import feed
+from tillroll.streaming import feed, jobs
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +60,21 @@ def test_dedup_and_daily_active(spark, current):
     fact = batch_star(spark, current).fact
     want = fact.groupBy("date_key").agg(F.count_distinct("customer_id"), F.count_distinct("invoice_no"))
     assert rows_of(daily.collect()) == rows_of(want.collect())
+
+
+@pytest.mark.parametrize("name", ["stream_invoice_ingest", "streaming_monthly_revenue", "streaming_row_quality",
+                                  "streaming_dedup_lines", "streaming_daily_active_customers"])
+def test_streamed_table_matches_check_sql(spark, small_dir, duck, name):
+    got = getattr(jobs, name)(spark, small_dir)
+    # Arrival times compare as numbers, whatever time zone either side shows them in.
+    sql = getattr(jobs, f"{name.upper()}_SQL")
+    if "received_at" in got.columns:
+        got = got.withColumn("received_at", F.unix_micros("received_at"))
+        sql = f"SELECT * REPLACE (epoch_us(received_at) AS received_at) FROM ({sql})"
+    assert rows_of(got.collect()) == rows_of(duck.execute(sql).fetchall())
+
+
+def test_table_may_be_a_folder(spark, current):
+    data = new_run_dir(spark, "t-folder")
+    current.repartition(3).write.parquet(f"{data}/invoice_lines.parquet")
+    assert jobs.streaming_dedup_lines(spark, data).count() == current.select("source_file", "line_no").distinct().count()

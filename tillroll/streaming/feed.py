@@ -1,18 +1,18 @@
 """Structured Streaming over the current shop system's feed.
 
-The feed lands as Parquet files of raw invoice lines (the ``invoice_lines``
-layout: eight text columns, ``source_file``, ``line_no``, ``received_at``) in a
-landing folder. Each job reads that folder as a stream with the declared schema
-and keeps its results exactly once across restarts:
+The feed arrives as Parquet files of raw invoice lines (the ``invoice_lines``
+layout: eight text columns, ``source_file``, ``line_no``, ``received_at``). Each
+job reads them as a stream with the declared schema and keeps its results
+exactly once across restarts:
 
-* staged lines and quarantined lines go to file sinks, whose commit log makes
-  replayed batches invisible;
+* staged, quarantined and first-seen rows go to file sinks, whose commit log
+  makes replayed batches invisible;
 * running totals are stateful aggregations (state kept in the checkpoint) whose
   changed rows are appended to a change log tagged with the batch id; readers
   take the latest value per key, so a replayed batch changes nothing;
-* first-seen keys (file lines, day-customer pairs) are kept in partitioned
-  tables and each batch appends only keys not already there, so a replayed
-  batch adds nothing twice.
+* seen keys (file lines, a day's customers and invoices) are streaming
+  ``dropDuplicates`` state. State lives in RocksDB on the executors' disks and in
+  the checkpoint, not in their memory.
 
 Late lines are never dropped: there is no watermark on invoice time, since the
 totals are kept per month or day whatever the delay.
@@ -28,18 +28,21 @@ from tillroll.model import BUSINESS_COLUMNS
 from tillroll.operators.cleaning import load_raw_lines, rejection_reasons, stage_invoices
 from tillroll.operators.quality import row_metrics, to_metric_rows
 from tillroll.operators.star import fact_invoice_line
-from tillroll.plans.storage import path_exists
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 FEED_SCHEMA = (", ".join(f"{c} string" for c in BUSINESS_COLUMNS)
                + ", source_file string, line_no bigint, received_at timestamp")
 
 
-def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The landing folder as a stream of raw feed lines, oldest files first."""
+def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """A landing folder, or the files that match a pattern, as a stream of raw
+    feed lines, oldest files first."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    return reader.parquet(landing)
 
 
 def _await(queries: list[StreamingQuery]) -> None:
@@ -54,9 +57,15 @@ def _start(df: DataFrame, checkpoint: str, name: str, **sink) -> StreamingQuery:
     mode = sink.pop("output_mode", "append")
     batch_fn = sink.pop("foreach_batch", None)
     writer = writer.outputMode(mode).trigger(availableNow=True)
-    if batch_fn is not None:
-        return writer.foreachBatch(batch_fn).start()
-    return writer.format("parquet").option("path", sink["path"]).start()
+    writer = writer.foreachBatch(batch_fn) if batch_fn else writer.format("parquet").option("path", sink["path"])
+    # A query keeps the settings it was started with.
+    conf = df.sparkSession.conf
+    before = conf.get(STATE_SETTING)
+    conf.set(STATE_SETTING, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_SETTING, before)
 
 
 # Ingest -----------------------------------------------------------------------
@@ -129,66 +138,25 @@ def run_row_quality(stream: DataFrame, out_root: str) -> DataFrame:
 
 # First-seen keys ---------------------------------------------------------------
 
-def _append_new_keys(path: str, keys: list[str], partition: str, dedup_within: bool = True):
-    """foreachBatch writer: append the batch rows whose keys are not yet in the
-    table at ``path``, reading only the partitions the batch touches."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.dropDuplicates(keys) if dedup_within else batch
-        rows = rows.persist()
-        try:
-            # The batch's partition values: bounded by the calendar, not the data.
-            touched = [r[0] for r in rows.select(partition).distinct().collect()]
-            if path_exists(spark, path):
-                seen = spark.read.parquet(path).where(F.col(partition).isin(touched)).select(*keys)
-                rows_new = rows.join(seen, keys, "left_anti").select(*rows.columns)
-            else:
-                rows_new = rows
-            rows_new.write.mode("append").partitionBy(partition).parquet(path)
-        finally:
-            rows.unpersist()
-
-    return write
-
-
 def run_dedup_lines(stream: DataFrame, out_root: str) -> DataFrame:
     """Each exported file line once: a line whose (source_file, line_no) was
-    already seen is dropped. Copies share their arrival time, so the seen-set
-    is looked up only in the arrival months of each batch."""
-    spark = stream.sparkSession
+    already seen, in this run or an earlier one, is dropped."""
     path = f"{out_root}/feed_lines"
-    # UTC month of arrival, independent of the session time zone.
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
-    tagged = stream.withColumn("received_month", F.date_format(utc_day, "yyyy-MM"))
-    _await([_start(tagged, f"{out_root}/_checkpoints/dedup", f"dedup_{abs(hash(out_root))}",
-                   foreach_batch=_append_new_keys(path, ["source_file", "line_no"], "received_month"))])
-    return spark.read.parquet(path).drop("received_month")
+    _await([_start(stream.dropDuplicates(["source_file", "line_no"]), f"{out_root}/_checkpoints/dedup",
+                   f"dedup_{abs(hash(out_root))}", path=path)])
+    return stream.sparkSession.read.schema(FEED_SCHEMA).parquet(path)
 
 
 def run_daily_active_customers(stream: DataFrame, out_root: str) -> DataFrame:
     """Exact distinct customers and invoices per invoice day over all arrived
-    lines, from tables of first-seen (day, customer) and (day, invoice) pairs.
-    One streaming query feeds both tables, so each batch is parsed once."""
-    spark = stream.sparkSession
-    fact = staged_fact(stream).withColumn("year_month", F.date_format("date_key", "yyyy-MM"))
-    cpath, ipath = f"{out_root}/day_customers", f"{out_root}/day_invoices"
-    add_customers = _append_new_keys(cpath, ["date_key", "customer_id"], "year_month")
-    add_invoices = _append_new_keys(ipath, ["date_key", "invoice_no"], "year_month")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            add_customers(batch.select("date_key", "customer_id", "year_month"), batch_id)
-            add_invoices(batch.select("date_key", "invoice_no", "year_month"), batch_id)
-        finally:
-            batch.unpersist()
-
-    keys = fact.select("date_key", "customer_id", "invoice_no", "year_month")
-    _await([_start(keys, f"{out_root}/_checkpoints/daily_active", f"daily_{abs(hash(out_root))}",
-                   foreach_batch=write)])
-    c = spark.read.parquet(cpath).groupBy("date_key").agg(F.count("*").alias("customers"))
-    i = spark.read.parquet(ipath).groupBy("date_key").agg(F.count("*").alias("invoices"))
-    return c.join(i, "date_key", "full").select(
-        "date_key", F.coalesce("customers", F.lit(0)).alias("customers"),
-        F.coalesce("invoices", F.lit(0)).alias("invoices")).orderBy("date_key")
+    lines, counted from the first-seen customers and invoices of each day."""
+    path = f"{out_root}/day_keys"
+    seen = staged_fact(stream).select("date_key", F.explode(F.array(
+        F.struct(F.lit("customer").alias("kind"), F.col("customer_id").alias("id")),
+        F.struct(F.lit("invoice").alias("kind"), F.col("invoice_no").alias("id")))).alias("_k"))
+    seen = seen.select("date_key", "_k.kind", "_k.id").dropDuplicates()
+    _await([_start(seen, f"{out_root}/_checkpoints/daily_active", f"daily_{abs(hash(out_root))}", path=path)])
+    keys = stream.sparkSession.read.schema("date_key date, kind string, id string").parquet(path)
+    return keys.groupBy("date_key").agg(
+        F.count_if(F.col("kind") == "customer").alias("customers"),
+        F.count_if(F.col("kind") == "invoice").alias("invoices")).orderBy("date_key")
