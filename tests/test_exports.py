@@ -157,8 +157,9 @@ def test_export_file_quality_adds_up(spark, small_dir):
     from tillroll.sources.feeds import alias_map, read_table
 
     aliases = alias_map(read_table(spark, small_dir, "header_aliases"))
-    lines = read_export_lines(read_table(spark, small_dir, "export_files"), aliases)
-    report = {r.source_file: r for r in export_file_quality(lines).collect()}
+    files = read_table(spark, small_dir, "export_files")
+    lines = read_export_lines(files, aliases)
+    report = {r.source_file: r for r in export_file_quality(files, lines).collect()}
     kept = load_raw_lines(lines).where("quantity IS NOT NULL AND price IS NOT NULL").groupBy("source_file").count()
     kept = {r.source_file: r["count"] for r in kept.collect()}
     read = {r.source_file: r["count"] for r in lines.groupBy("source_file").count().collect()}
@@ -167,3 +168,23 @@ def test_export_file_quality_adds_up(spark, small_dir):
         assert r.lines == read[f]
         assert r.lines == r.accepted + r.missing_field + r.bad_date + r.bad_quantity + r.bad_price
         assert r.accepted == kept.get(f, 0)
+
+
+def test_report_names_empty_and_unreadable_files(spark):
+    from tillroll.operators.quality import export_file_quality
+
+    # Made-up damage: a workbook that is no archive, and text that is not UTF-8.
+    files = files_frame(spark, [("a.xlsx", b"not a workbook"), ("b.csv", CSV_CURRENT), ("c.csv", b""),
+                                ("d.csv", b"Invoice,Price\n"), ("e.csv", b"Invoice\n\xff\n")])
+    lines = read_export_lines(files, ALIASES)
+    report = {r.source_file: r for r in export_file_quality(files, lines).collect()}
+    assert {f: r.lines for f, r in report.items()} == {"a.xlsx": 0, "b.csv": 2, "c.csv": 0, "d.csv": 0, "e.csv": 0}
+    assert "BadZipFile" in report["a.xlsx"].problem and "UnicodeDecodeError" in report["e.csv"].problem
+    assert report["b.csv"].problem is None and report["b.csv"].accepted == 2 and report["c.csv"].problem is None
+    assert load_raw_lines(lines).count() == 2
+
+
+def test_long_files_arrive_in_several_frames(spark):
+    text = "Invoice,Price\n" + "".join(f"{i},1.0\n" for i in range(25_000))
+    lines = read_export_lines(files_frame(spark, [("long.csv", text.encode())]), ALIASES)
+    assert lines.agg(F.count("*"), F.count_distinct("invoice"), F.max("line_no")).first() == (25_000, 25_000, 25_001)

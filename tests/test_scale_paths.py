@@ -121,6 +121,24 @@ def test_churn_quality(spark, data_root):
     assert pred.churn_probability.between(0, 1).all()
 
 
+def test_churn_of_a_short_history(spark, small_dir):
+    """Without customers before the cut-off there is nothing to score; without a
+    training period every score is one half."""
+    from tillroll.model import Star
+    from tillroll.operators import learning
+
+    star = jobs.stored_star(spark, small_dir)
+
+    def first_days(n):
+        start = star.fact.agg(F.min("date_key")).first()[0]
+        fact = star.fact.where(F.col("date_key") < F.date_add(F.lit(start), n))
+        return Star(stg=star.stg, dim_customer=star.dim_customer, dim_product=star.dim_product,
+                    dim_date=star.dim_date, fact=fact)
+
+    assert learning.churn_propensity(first_days(28)).count() == 0
+    assert {r.churn_probability for r in learning.churn_propensity(first_days(150)).collect()} == {0.5}
+
+
 def test_salted_join_matches_plain_join(spark):
     from tillroll.functions.skew import hot_keys, salted_join
 

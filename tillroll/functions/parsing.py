@@ -64,8 +64,3 @@ def parse_decimal(col: Column, precision: int, scale: int) -> Column:
     decimal; anything else (currency signs, decimal commas, words) gives NULL."""
     text = strip_unicode(col)
     return F.when(text.rlike(NUMBER), text.try_cast(f"decimal({precision},{scale})"))
-
-
-def is_number(col: Column) -> Column:
-    """True when :func:`parse_decimal` would read the text."""
-    return strip_unicode(col).rlike(NUMBER)

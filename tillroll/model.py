@@ -6,7 +6,6 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Column names of the current shop system's export header, in export order,
 # and the snake-case names the engine uses for them.
@@ -82,15 +81,6 @@ class Slice:
         object.__setattr__(self, "end", _as_date(self.end))
         object.__setattr__(self, "countries", tuple(self.countries))
 
-    def month_bounds(self) -> tuple[str, str]:
-        return self.start.strftime("%Y-%m"), self.end.strftime("%Y-%m")
-
-    def start_col(self):
-        return F.lit(self.start)
-
-    def end_col(self):
-        return F.lit(self.end)
-
 
 def _as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import round_money
 from tillroll.model import Star
 from tillroll.operators import baskets as basket_ops
-from tillroll.operators.customers import rfm
+from tillroll.operators.customers import rfm_exact
 from tillroll.operators.revenue import fact_month
 
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -34,7 +35,7 @@ def approx_monetary_quantiles(star: Star, probabilities=QUANTILE_PROBABILITIES,
                               accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of RFM spend; rank error at most N / accuracy."""
     probs = list(probabilities)
-    q = rfm(star).agg(F.percentile_approx("monetary", probs, accuracy).alias("_q"))
+    q = rfm_exact(star.fact).agg(F.percentile_approx(round_money(F.col("monetary")), probs, accuracy).alias("_q"))
     return (q.select(F.posexplode("_q").alias("_i", "value"))
             .select(F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("probability"),
                     F.col("value").cast("double").alias("value"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import month_index, round_money, year_month
 from tillroll.functions.ranking import prefix_sums
 from tillroll.model import Star
+from tillroll.operators.cleaning import STG_INVOICE_SQL
 from tillroll.operators.revenue import fact_month
 from tillroll.operators.star import DIM_CUSTOMER_SQL, FACT_INVOICE_LINE_SQL
 
@@ -184,6 +185,20 @@ def monetary_p99_cap(star: Star, q: float = 0.99) -> DataFrame:
             .orderBy(F.desc("monetary"), "customer_id"))
 
 
+def country_cohort_retention(star: Star, max_period: int = 11) -> DataFrame:
+    """Cohort retention split by the country of each customer's first line. Of
+    several first lines at the same time, a named country goes before a missing
+    one, then the smallest name counts."""
+    country = F.coalesce(F.nullif(F.col("country"), F.lit("")), F.lit("UNKNOWN"))
+    first_line = F.struct("invoice_dt", country == "UNKNOWN", country)
+    home = star.stg.groupBy("customer_id").agg(F.min_by(country, first_line).alias("country"))
+    active = (cohort_activity(star).join(home, "customer_id")
+              .groupBy("country", "cohort", "period").agg(F.count("*").alias("customers")))
+    start = F.max(F.when(F.col("period") == 0, F.col("customers"))).over(Window.partitionBy("country", "cohort"))
+    return (active.withColumn("retention", F.col("customers") / start)
+            .where(F.col("period").between(0, max_period)))
+
+
 # ---------------------------------------------------------------------------
 # Check SQL (DuckDB dialect) over the feed tables, for the tests.
 
@@ -266,3 +281,14 @@ WITH r AS ({RFM_SQL}), c AS (SELECT quantile_cont(monetary, 0.99) AS cap FROM r)
 SELECT customer_id, monetary, c.cap, least(monetary, c.cap) AS monetary_capped FROM r, c
 ORDER BY monetary DESC, customer_id
 """
+
+COUNTRY_COHORT_RETENTION_SQL = f"""
+WITH act AS ({COHORT_ACTIVITY_SQL}),
+lines AS (SELECT customer_id, invoice_dt, coalesce(nullif(country, ''), 'UNKNOWN') AS country FROM ({STG_INVOICE_SQL})),
+home AS (SELECT customer_id, country FROM lines QUALIFY row_number() OVER (
+           PARTITION BY customer_id ORDER BY invoice_dt, country = 'UNKNOWN', country COLLATE "binary") = 1),
+n AS (SELECT country, cohort, period, count(*) AS customers FROM act JOIN home USING (customer_id) GROUP BY ALL)
+SELECT n.country, n.cohort, n.period, CAST(n.customers AS BIGINT) AS customers,
+  CAST(n.customers AS DOUBLE) / s.customers AS retention
+FROM n JOIN n s ON s.country = n.country AND s.cohort = n.cohort AND s.period = 0 WHERE n.period BETWEEN 0 AND 11
+"""

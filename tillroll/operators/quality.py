@@ -116,18 +116,21 @@ def data_quality_report(star: Star) -> DataFrame:
     return to_metric_rows(wide, "string")
 
 
-def export_file_quality(export_lines: DataFrame) -> DataFrame:
-    """Per landing file: lines read, lines that reach typed staging and lines
-    rejected for each reason (first reason only), to spot a broken export
+def export_file_quality(files: DataFrame, export_lines: DataFrame) -> DataFrame:
+    """Per landing file, empty and unreadable ones included: lines read, lines
+    that reach typed staging, lines rejected for each reason (first reason only)
+    and what made the file unreadable, if anything, to spot a broken export
     before it reaches the model."""
     from tillroll.operators.cleaning import rejection_reasons
 
     reasons = ["missing_field", "bad_date", "bad_quantity", "bad_price"]
-    tagged = rejection_reasons(export_lines)
-    return (tagged.groupBy("source_file")
-            .agg(F.count("*").alias("lines"), F.count_if(F.col("reason").isNull()).alias("accepted"),
-                 *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
-            .orderBy("source_file"))
+    read = F.col("line_no").isNotNull()
+    counts = (rejection_reasons(export_lines).groupBy("source_file")
+              .agg(F.count_if(read).alias("lines"), F.count_if(read & F.col("reason").isNull()).alias("accepted"),
+                   *[F.count_if(read & (F.col("reason") == r)).alias(r) for r in reasons],
+                   F.max("problem").alias("problem")))
+    return (files.select(F.col("path").alias("source_file")).distinct().join(counts, "source_file", "left")
+            .fillna(0, ["lines", "accepted", *reasons]).orderBy("source_file"))
 
 
 def duplicate_line_report(feed_lines: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ group keys ascending so that top-k cuts are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import month_index, round_money, rounded_ratio, year_month
 from tillroll.functions.ranking import prefix_sums
 from tillroll.model import Star
-from tillroll.operators.cleaning import STG_INVOICE_SQL
+from tillroll.operators.cleaning import PARSED_FEED_LINES_SQL, STG_INVOICE_SQL
 from tillroll.operators.star import DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL, FACT_INVOICE_LINE_SQL
 
 
@@ -163,6 +163,33 @@ def pareto_product_share(star: Star) -> DataFrame:
             .orderBy("rank"))
 
 
+def product_price_changes(star: Star) -> DataFrame:
+    """Per product and month with a positive price: the price on the most lines
+    (the lowest of equals), the lowest and highest price, and the usual price of
+    the product's latest earlier month, to see price changes and mispriced lines."""
+    prices = (star.fact.where(F.col("unit_price") > 0)
+              .groupBy("product_id", fact_month(star).alias("year_month"), "unit_price").agg(F.count("*").alias("_n")))
+    monthly = prices.groupBy("product_id", "year_month").agg(
+        F.max_by("unit_price", F.struct("_n", -F.col("unit_price"))).alias("modal_price"),
+        F.min("unit_price").alias("min_price"), F.max("unit_price").alias("max_price"))
+    earlier = Window.partitionBy("product_id").orderBy("year_month")
+    return monthly.withColumn("previous_modal_price", F.lag("modal_price").over(earlier))
+
+
+def revenue_restatement(raw_current: DataFrame) -> DataFrame:
+    """What each invoice month's revenue was known to be at the end of every
+    later month (UTC) in which lines for it arrived."""
+    arrival_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    staged = raw_current.where(F.col("quantity").isNotNull() & F.col("price").isNotNull())
+    added = (staged.groupBy(year_month(F.col("invoice_date")).alias("year_month"),
+                            year_month(arrival_day).alias("report_month"))
+             .agg(F.count("*").alias("lines_added"),
+                  F.sum(F.col("quantity").try_cast("bigint").cast("decimal(20,0)") * F.col("price")).alias("_added")))
+    so_far = Window.partitionBy("year_month").orderBy("report_month")
+    return added.select("year_month", "report_month", "lines_added", round_money(F.col("_added")).alias("revenue_added"),
+                        round_money(F.sum("_added").over(so_far)).alias("revenue_known"))
+
+
 # ---------------------------------------------------------------------------
 # Check SQL (DuckDB dialect) over the feed tables, for the tests.
 
@@ -239,3 +266,24 @@ SELECT COALESCE(NULLIF(trim(country, ' '), ''), 'UNKNOWN') AS country,
   CAST(count(*) AS BIGINT) AS lines
 FROM ({STG_INVOICE_SQL}) s GROUP BY 1 ORDER BY revenue DESC, country
 """
+
+PRODUCT_PRICE_CHANGES_SQL = f"""
+WITH p AS (SELECT product_id, strftime(date_key, '%Y-%m') AS year_month, unit_price, count(*) AS n
+           FROM ({FACT_INVOICE_LINE_SQL}) WHERE unit_price > 0 GROUP BY ALL),
+m AS (SELECT product_id, year_month, first(unit_price ORDER BY n DESC, unit_price) AS modal_price,
+             min(unit_price) AS min_price, max(unit_price) AS max_price FROM p GROUP BY ALL)
+SELECT *, lag(modal_price) OVER (PARTITION BY product_id ORDER BY year_month) AS previous_modal_price FROM m
+"""
+
+REVENUE_RESTATEMENT_SQL = f"""
+WITH arrived AS (SELECT source_file, line_no, received_at FROM invoice_lines GROUP BY ALL),
+a AS (SELECT strftime(p.ts, '%Y-%m') AS year_month, strftime(i.received_at AT TIME ZONE 'UTC', '%Y-%m') AS report_month,
+             count(*) AS n, sum(CAST(trunc(p.q_num) AS DECIMAL(20,0)) * p.p_num) AS r
+      FROM ({PARSED_FEED_LINES_SQL}) p JOIN arrived i USING (source_file, line_no)
+      WHERE p.feed = 'invoice_lines' AND NOT p.missing AND p.ts IS NOT NULL AND p.q_num IS NOT NULL
+        AND p.p_num IS NOT NULL GROUP BY ALL)
+SELECT year_month, report_month, CAST(n AS BIGINT) AS lines_added, CAST(round(r, 2) AS DOUBLE) AS revenue_added,
+  CAST(round((SELECT sum(b.r) FROM a b WHERE b.year_month = a.year_month AND b.report_month <= a.report_month), 2)
+       AS DOUBLE) AS revenue_known
+FROM a
+"""

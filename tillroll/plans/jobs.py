@@ -5,15 +5,16 @@ snapshots ``invoice_lines``, ``invoice_lines_legacy``, ``export_files`` and
 ``header_aliases`` as Parquet, and returns a lazy DataFrame.
 
 Model-level analyses read the stored star schema, which is built from the
-feeds once per session and input folder into the session's shared folder
-(see :mod:`tillroll.plans.storage`) and then reused, the way a warehouse is
-built by a nightly job and queried many times. Jobs that concern loading
-itself read the raw feeds directly.
+feeds into the session's shared folder (see :mod:`tillroll.plans.storage`) and
+reused until a feed file changes, the way a warehouse is built by a nightly job
+and queried many times. Jobs that concern loading itself read the raw feeds
+directly.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,43 +33,64 @@ DEFAULT_SLICE = sliced.DEFAULT_SLICE
 # form the existing model, the rest arrive as the increment.
 REFRESH_CUTOFF = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
 
+log = logging.getLogger(__name__)
+
 _lock = threading.Lock()
-_built: dict[tuple[str, str], str] = {}
+_built: dict[tuple[str, str], tuple[int, str]] = {}
+
+
+def _build_warehouse(spark: SparkSession, data_dir: str, digest: int) -> DataFrame:
+    """Build the star into a new folder and remember it; returns its row counts."""
+    root = storage.new_run_dir(spark, "warehouse")
+    counts = warehouse.build_star_schema(spark, feeds.read_feed_lines(spark, data_dir), root)
+    _built[spark.sparkContext.applicationId, data_dir.rstrip("/")] = (digest, root)
+    return counts
 
 
-def warehouse_root(spark: SparkSession, data_dir: str, rebuild: bool = False) -> str:
-    """Folder of the stored star for ``data_dir``, built on first use."""
+def _feeds_digest(spark: SparkSession, data_dir: str) -> int:
+    return storage.files_digest(spark, [feeds.table_path(data_dir, name) for name in
+                                        (feeds.CURRENT_FEED, feeds.LEGACY_FEED, "header_aliases")])
+
+
+def warehouse_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the stored star for ``data_dir``, built on first use and again
+    whenever a feed file has changed."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    digest = _feeds_digest(spark, data_dir)
     with _lock:
-        if rebuild or key not in _built:
-            root = storage.new_run_dir(spark, "warehouse")
-            warehouse.build_star_schema(spark, feeds.read_feed_lines(spark, data_dir), root)
-            _built[key] = root
-        return _built[key]
+        if key not in _built or _built[key][0] != digest:
+            _build_warehouse(spark, data_dir, digest)
+        return _built[key][1]
 
 
 def stored_star(spark: SparkSession, data_dir: str) -> Star:
     return warehouse.load_star(spark, warehouse_root(spark, data_dir))
 
 
+def _write_and_read(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
+    """Write raw staged lines, log how many there are and return the stored rows."""
+    path = f"{storage.new_run_dir(spark, name)}/stg_invoice_raw"
+    storage.write_table(cleaning.load_raw_lines(lines), path)
+    written = spark.read.schema(warehouse.RAW_STAGED_SCHEMA).parquet(path)
+    log.info("%d rows written to %s", written.count(), path)
+    return written
+
+
 # Loading and modelling --------------------------------------------------------
 
 def load_invoice_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both feeds into raw staged lines, write ``stg_invoice_raw`` and
-    return the written rows (the row count is logged by the write)."""
-    path = f"{storage.new_run_dir(spark, 'load')}/stg_invoice_raw"
-    storage.write_table(cleaning.load_raw_lines(feeds.read_feed_lines(spark, data_dir)), path)
-    return spark.read.schema(warehouse.RAW_STAGED_SCHEMA).parquet(path)
+    """Load both feeds into raw staged lines, write ``stg_invoice_raw``, log the
+    number of rows and return them."""
+    return _write_and_read(spark, feeds.read_feed_lines(spark, data_dir), "load")
 
 
 def load_invoice_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landing file (CSV or workbook by suffix) into raw staged
-    lines, write them and return the written rows."""
+    lines, write them, log their number and return them. A file that can't be
+    read adds nothing; ``export_file_quality`` names it."""
     aliases = feeds.alias_map(feeds.read_table(spark, data_dir, "header_aliases"))
     lines = exports.read_export_lines(feeds.read_table(spark, data_dir, "export_files"), aliases)
-    path = f"{storage.new_run_dir(spark, 'exports')}/stg_invoice_raw"
-    storage.write_table(cleaning.load_raw_lines(lines), path)
-    return spark.read.schema(warehouse.RAW_STAGED_SCHEMA).parquet(path)
+    return _write_and_read(spark, lines, "exports")
 
 
 def stage_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +99,9 @@ def stage_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full rebuild of the six tables from both feeds; (tbl, n_rows)."""
-    root = storage.new_run_dir(spark, "warehouse")
-    counts = warehouse.build_star_schema(spark, feeds.read_feed_lines(spark, data_dir), root)
+    digest = _feeds_digest(spark, data_dir)
     with _lock:
-        _built[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = root
-    return counts
+        return _build_warehouse(spark, data_dir, digest)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,6 +279,15 @@ def monthly_revenue_yoy(spark, data_dir):
     return revenue.monthly_revenue_yoy(stored_star(spark, data_dir))
 
 
+def product_price_changes(spark, data_dir):
+    return revenue.product_price_changes(stored_star(spark, data_dir))
+
+
+def revenue_restatement(spark, data_dir):
+    current = feeds.read_current_feed(spark, data_dir)
+    return revenue.revenue_restatement(cleaning.load_raw_lines(current, keep=("received_at",)))
+
+
 def pareto_product_share(spark, data_dir):
     return revenue.pareto_product_share(stored_star(spark, data_dir))
 
@@ -281,6 +310,10 @@ def cohort_retention(spark, data_dir):
     return customers.cohort_retention(stored_star(spark, data_dir))
 
 
+def country_cohort_retention(spark, data_dir):
+    return customers.country_cohort_retention(stored_star(spark, data_dir))
+
+
 def cohort_matrix(spark, data_dir):
     return customers.cohort_matrix(stored_star(spark, data_dir))
 
@@ -358,6 +391,7 @@ def dashboard_refresh(spark, data_dir):
 
 
 def notebook_report(spark, data_dir):
+    build_star_schema(spark, data_dir)
     return dashboard.notebook_report(stored_star(spark, data_dir))
 
 
@@ -375,6 +409,10 @@ def returns_by_product(spark, data_dir):
     return invoices.returns_by_product(stored_star(spark, data_dir))
 
 
+def match_returns_to_sales(spark, data_dir):
+    return invoices.match_returns_to_sales(stored_star(spark, data_dir).stg)
+
+
 def basket_size_profile(spark, data_dir):
     return invoices.basket_size_profile(stored_star(spark, data_dir))
 
@@ -393,8 +431,8 @@ def customer_country_history(spark, data_dir):
 
 def export_file_quality(spark, data_dir):
     aliases = feeds.alias_map(feeds.read_table(spark, data_dir, "header_aliases"))
-    return quality.export_file_quality(exports.read_export_lines(feeds.read_table(spark, data_dir, "export_files"),
-                                                                 aliases))
+    files = feeds.read_table(spark, data_dir, "export_files")
+    return quality.export_file_quality(files, exports.read_export_lines(files, aliases))
 
 
 def late_arrival_profile(spark, data_dir):

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -36,23 +36,21 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite", replace: str = "static") -> int:
+                mode: str = "overwrite", replace: str = "static", options: dict[str, str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path`` (replacing an earlier copy when mode is
-    ``overwrite``) and return the number of rows written, counted during the
-    write itself. With ``replace`` set to ``dynamic`` only the partitions that
-    ``df`` has rows for are replaced, whatever the session's setting."""
-    obs = Observation("rows_written")
+    ``overwrite``). With ``replace`` set to ``dynamic`` only the partitions that
+    ``df`` has rows for are replaced, whatever the session's setting. ``options``
+    go to the Parquet writer."""
     # Bounded file size at any scale: at most this many rows per output file.
-    writer = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode(mode).options(
-        maxRecordsPerFile=5_000_000, partitionOverwriteMode=replace)
+    writer = df.write.mode(mode).options(
+        maxRecordsPerFile=5_000_000, partitionOverwriteMode=replace, **(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["n"])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def files_digest(spark: SparkSession, paths: list[str]) -> int:
+    """A number that changes when a file under ``paths`` is added, removed or
+    rewritten. Only names, sizes and modification times are read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

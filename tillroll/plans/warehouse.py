@@ -2,7 +2,7 @@
 
 Layout under a warehouse root::
 
-    stg_invoice_raw/                       raw staged lines (written once per build)
+    stg_invoice_raw/load_id=N/             raw staged lines, one folder per load
     stg_invoice/load_id=N/                 typed staging, one folder per load
     fact_invoice_line/year_month=M/load_id=N/   the fact, by month, then load
     dim_customer/load_id=N/                (customer, country) pairs first seen in load N
@@ -32,8 +32,9 @@ VIEWS = ("v_sales", "v_returns", "v_daily_revenue", "v_monthly_revenue", "v_coun
          "v_top_products", "v_top_customers", "v_rfm", "v_cohort_pairs", "v_cohort_sizes",
          "v_cohort_retention", "v_product_pairs")
 
-# Rows per written fact file; bounds file size at any scale.
-MAX_RECORDS_PER_FILE = 5_000_000
+# Bloom filters let a lookup by customer, product or invoice skip row groups in every month.
+LOOKUP_FILTERS = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ("customer_id", "product_id", "invoice_no")} | {
+    "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
 def _p(root: str, name: str) -> str:
@@ -41,29 +42,27 @@ def _p(root: str, name: str) -> str:
 
 
 def clustered_fact(fact: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Fact lines with ``year_month``, range-partitioned by (month, day,
-    customer) and sorted by (month, day, customer, product, invoice).
-
-    Range partitioning spreads a large month over many tasks (a hash on the
-    month alone would put a whole month in one task), and the sort makes the
-    Parquet min/max statistics selective for date, customer and product lookups.
-    Without an explicit ``partitions`` the count is left to adaptive execution,
-    which sizes the ranges by the data.
+    """Fact lines with ``year_month``, range-partitioned and sorted by (month,
+    day, customer, product, invoice).
+
+    Ranges over all five columns spread a large month, and also one busy day of
+    one customer, over many tasks. The sort makes the Parquet min/max statistics
+    selective for dates and customers. Without an explicit ``partitions`` there
+    are ``spark.sql.shuffle.partitions`` ranges, of which adaptive execution
+    merges the small ones.
     """
     with_month = fact.select(*FACT_COLUMNS).withColumn("year_month", F.date_format("date_key", "yyyy-MM"))
-    keys = ["year_month", "date_key", "customer_id"]
+    keys = ["year_month", "date_key", "customer_id", "product_id", "invoice_no"]
     ranged = (with_month.repartitionByRange(partitions, *keys) if partitions
               else with_month.repartitionByRange(*keys))
-    return ranged.sortWithinPartitions("year_month", "date_key", "customer_id", "product_id", "invoice_no")
+    return ranged.sortWithinPartitions(*keys)
 
 
 def write_fact_layout(fact: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Store the fact partitioned by ``year_month`` (replacing any earlier copy)
     and return the stored rows read back, with ``year_month``."""
     spark = fact.sparkSession
-    (clustered_fact(fact, partitions).write.mode("overwrite")
-     .options(maxRecordsPerFile=MAX_RECORDS_PER_FILE, partitionOverwriteMode="static")
-     .partitionBy("year_month").parquet(path))
+    write_table(clustered_fact(fact, partitions), path, partition_by=["year_month"], options=LOOKUP_FILTERS)
     return read_fact_layout(spark, path)
 
 
@@ -72,11 +71,17 @@ def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{FACT_SCHEMA}, year_month string").parquet(path)
 
 
-def _write_load(df: DataFrame, path: str, load_id: int, partition_by: list[str]) -> int:
+def _write_load(df: DataFrame, path: str, load_id: int, partition_by: list[str], options=None) -> None:
     """Write one load's rows. Load 0 (a full build) replaces the whole table;
     a later load replaces only the partitions it writes."""
     tagged = df.withColumn("load_id", F.lit(load_id))
-    return write_table(tagged, path, partition_by=[*partition_by, "load_id"], replace="dynamic" if load_id else "static")
+    write_table(tagged, path, partition_by=[*partition_by, "load_id"],
+                replace="dynamic" if load_id else "static", options=options)
+
+
+def _read_load(spark: SparkSession, path: str, schema: str, load_id: int) -> DataFrame:
+    """The stored rows of one load."""
+    return spark.read.schema(f"{schema}, load_id int").parquet(path).where(F.col("load_id") == load_id).drop("load_id")
 
 
 def _only_full_build(table: DataFrame) -> bool:
@@ -106,54 +111,41 @@ def load_star(spark: SparkSession, root: str) -> Star:
         dim_customer = dim_customer.distinct()
         dim_date = dim_date.distinct()
         dim_product = dim_product.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
-    raw = spark.read.schema(RAW_STAGED_SCHEMA).parquet(_p(root, "stg_invoice_raw"))
+    raw = spark.read.schema(f"{RAW_STAGED_SCHEMA}, load_id int").parquet(_p(root, "stg_invoice_raw")).drop("load_id")
     return Star(stg=stg, dim_customer=dim_customer, dim_product=dim_product, dim_date=dim_date,
                 fact=fact, stg_raw=raw)
 
 
-def _write_star_load(spark: SparkSession, stg_new: DataFrame, root: str, load_id: int,
-                     existing: Star | None) -> dict[str, int]:
-    """Write the staged rows of one load and their dimension deltas and fact."""
-    counts = {"stg_invoice": _write_load(stg_new, _p(root, "stg_invoice"), load_id, [])}
-    stored = (spark.read.schema(f"{STAGED_SCHEMA}, load_id int").parquet(_p(root, "stg_invoice"))
-              .where(F.col("load_id") == load_id).drop("load_id"))
-    new_star = star_ops.star_from_staging(stored)
+def _write_star_load(spark: SparkSession, feed_lines: DataFrame, root: str, load_id: int,
+                     existing: Star | None) -> None:
+    """Write the raw and typed staged rows of one load, their dimension deltas and
+    their fact lines. Each table is built from the stored copy of the one before."""
+    raw_path, stg_path = _p(root, "stg_invoice_raw"), _p(root, "stg_invoice")
+    _write_load(load_raw_lines(feed_lines), raw_path, load_id, [])
+    staged = stage_invoices(_read_load(spark, raw_path, RAW_STAGED_SCHEMA, load_id))
+    _write_load(staged, stg_path, load_id, [])
+    new_star = star_ops.star_from_staging(_read_load(spark, stg_path, STAGED_SCHEMA, load_id))
     cust, days = new_star.dim_customer, new_star.dim_date
     if existing is not None:
         cust = cust.join(existing.dim_customer, ["customer_id", "country"], "left_anti")
         days = days.join(existing.dim_date.select("date_key"), "date_key", "left_anti")
-    counts["dim_customer"] = _write_load(cust, _p(root, "dim_customer"), load_id, [])
-    counts["dim_product"] = _write_load(new_star.dim_product, _p(root, "dim_product"), load_id, [])
-    counts["dim_date"] = _write_load(days, _p(root, "dim_date"), load_id, [])
+    _write_load(cust, _p(root, "dim_customer"), load_id, [])
+    _write_load(new_star.dim_product, _p(root, "dim_product"), load_id, [])
+    _write_load(days, _p(root, "dim_date"), load_id, [])
     fact = clustered_fact(new_star.fact)
-    counts["fact_invoice_line"] = _write_load(fact, _p(root, "fact_invoice_line"), load_id, ["year_month"])
-    return counts
+    _write_load(fact, _p(root, "fact_invoice_line"), load_id, ["year_month"], LOOKUP_FILTERS)
 
 
 def build_star_schema(spark: SparkSession, feed_lines: DataFrame, root: str) -> DataFrame:
     """Full refresh from raw feed lines into ``root``, replacing every table.
 
-    The raw staged lines are written once and everything else is built from the
-    stored copy. Returns (tbl, n_rows) for the six tables, counted as the model
-    defines them (merged dimension rows, not files).
+    Returns (tbl, n_rows) for the six tables.
     """
-    raw_path = _p(root, "stg_invoice_raw")
-    counts = {"stg_invoice_raw": write_table(load_raw_lines(feed_lines), raw_path)}
-    raw = spark.read.schema(RAW_STAGED_SCHEMA).parquet(raw_path)
-    counts.update(_write_star_load(spark, stage_invoices(raw), root, 0, None))
-    # A full build is a single load, so the rows written are the table counts.
-    return spark.createDataFrame([(t, counts[t]) for t in TABLES], "tbl string, n_rows bigint")
-
-
-def table_counts(star: Star) -> DataFrame:
-    """(tbl, n_rows) of the six model tables."""
-    parts = [("stg_invoice_raw", star.stg_raw), ("stg_invoice", star.stg), ("dim_customer", star.dim_customer),
-             ("dim_product", star.dim_product), ("dim_date", star.dim_date), ("fact_invoice_line", star.fact)]
-    out = None
-    for name, df in parts:
-        one = df.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("tbl"), "n_rows")
-        out = one if out is None else out.unionByName(one)
-    return out
+    _write_star_load(spark, feed_lines, root, 0, None)
+    star = load_star(spark, root)
+    stored = (star.stg_raw, star.stg, star.dim_customer, star.dim_product, star.dim_date, star.fact)
+    counts = [(name, table.count()) for name, table in zip(TABLES, stored)]
+    return spark.createDataFrame(counts, "tbl string, n_rows bigint")
 
 
 def refresh_star(spark: SparkSession, new_lines: DataFrame, root: str, load_id: int) -> Star:
@@ -172,7 +164,7 @@ def refresh_star(spark: SparkSession, new_lines: DataFrame, root: str, load_id:
                     dim_date=_other_loads(spark, root, "dim_date", load_id,
                                           "date_key date, year int, month int, day int, year_month string"),
                     fact=existing.fact, stg_raw=existing.stg_raw)
-    _write_star_load(spark, stage_invoices(load_raw_lines(new_lines)), root, load_id, existing)
+    _write_star_load(spark, new_lines, root, load_id, existing)
     return load_star(spark, root)
 
 

@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 from tillroll.model import BUSINESS_COLUMNS, CANONICAL_HEADERS
 
-EXPORT_COLUMNS = (*BUSINESS_COLUMNS, "source_file", "line_no")
-EXPORT_SCHEMA = ", ".join(f"{c} string" for c in BUSINESS_COLUMNS) + ", source_file string, line_no long"
+EXPORT_COLUMNS = (*BUSINESS_COLUMNS, "source_file", "line_no", "problem")
+EXPORT_SCHEMA = ", ".join(f"{c} string" for c in BUSINESS_COLUMNS) + ", source_file string, line_no long, problem string"
+
+# Lines handed to Spark at a time.
+FRAME_LINES = 10_000
 
 # Built-in spreadsheet number formats that display dates or times.
 DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
@@ -46,6 +49,7 @@ def _decode_files(lookup: dict[str, str]):
         import csv
         import datetime as dt
         import io
+        import itertools
         import posixpath
         import re
         import zipfile
@@ -142,25 +146,27 @@ def _decode_files(lookup: dict[str, str]):
                 if record:
                     yield i, dict(enumerate(record))
 
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                out = []
-                rows = workbook_rows(content) if path.lower().endswith(".xlsx") else csv_rows(content)
-                header = None
-                for line_no, cells in rows:
+        def records(path, content):
+            header = None
+            try:
+                for line_no, cells in workbook_rows(content) if path.lower().endswith(".xlsx") else csv_rows(content):
                     if header is None:
                         header = {i: lookup.get(name) for i, name in cells.items() if name is not None}
                         continue
-                    rec = dict.fromkeys(BUSINESS_COLUMNS)
+                    rec = dict.fromkeys(EXPORT_COLUMNS)
                     for i, name in header.items():
                         if name is not None and rec[name] is None:
                             rec[name] = cells.get(i)
-                    rec["source_file"] = path
-                    rec["line_no"] = line_no
-                    out.append(rec)
-                # One output frame per file keeps memory to one file's lines.
-                frame = pd.DataFrame(out, columns=list(EXPORT_COLUMNS))
-                yield frame.astype({c: object for c in BUSINESS_COLUMNS} | {"line_no": "int64"})
+                    yield rec | {"source_file": path, "line_no": line_no}
+            except Exception as error:  # whatever is wrong with one file, the others still load
+                yield dict.fromkeys(EXPORT_COLUMNS) | {"source_file": path, "problem": f"{type(error).__name__}: {error}"}
+
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                lines = records(path, content)
+                while chunk := list(itertools.islice(lines, FRAME_LINES)):
+                    frame = pd.DataFrame(chunk, columns=list(EXPORT_COLUMNS), dtype=object)
+                    yield frame.astype({"line_no": "Int64"})
 
     return decode
 
@@ -171,17 +177,12 @@ def read_export_lines(files: DataFrame, aliases: dict[str, str]) -> DataFrame:
     Each file is decoded whole in one task, so single exports should stay
     within a task's memory; very large CSV exports belong in
     :func:`read_csv_invoices`, whose scan splits them. A file without
-    ``Description`` yields NULL descriptions.
+    ``Description`` yields NULL descriptions. A damaged file yields the lines
+    before the damage, then one row without a line number that names the
+    ``problem``; loading drops that row as incomplete.
     """
     lookup = header_lookup(aliases)
-    spark = files.sparkSession
-    files = files.select("path", "content")
-    wanted = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < wanted:
-        # A short listing (a table of a few files) is spread over the cores; a
-        # large listing is already split by the scan and is not shuffled.
-        files = files.repartition(wanted, F.col("path"))
-    return files.mapInPandas(_decode_files(lookup), EXPORT_SCHEMA)
+    return files.select("path", "content").mapInPandas(_decode_files(lookup), EXPORT_SCHEMA)
 
 
 def read_csv_invoices(spark, paths, aliases: dict[str, str], multi_line: bool = True) -> DataFrame:
