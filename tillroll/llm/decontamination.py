@@ -30,8 +30,8 @@ class Index:
     def __init__(self, ids: list[int], texts: pa.Array, share: float):
         self.ids, self.share, self.sets = ids, share, []
         by_size: dict[int, list[tuple[np.ndarray, int]]] = {}
-        for chunk in W.chunks(texts):
-            found = W.words(chunk, W.ALPHANUMERIC)
+        for chunk in W.folded_chunks(texts):
+            found = W.words(chunk, W.alphanumeric())
             sizes = np.minimum(np.diff(found.rows), SHINGLE)
             for size, shingles in zip(sizes, W.shingle_sets(found, SHINGLE), strict=True):
                 self.sets.append(shingles)
@@ -50,8 +50,8 @@ class Index:
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
         """(row, item id, share of the item's shingles) for every item that a text holds."""
-        for chunk in W.chunks(texts):
-            found = W.words(chunk, W.ALPHANUMERIC)
+        for chunk in W.folded_chunks(texts):
+            found = W.words(chunk, W.alphanumeric())
             for size, (hashes, items, seen) in self.sketches.items():
                 runs = W.joined(found.hashes, size)
                 hit = np.flatnonzero(seen[runs >> np.uint64(64 - FILTER_BITS)])
@@ -74,7 +74,7 @@ def find_items(docs: DataFrame, items: DataFrame, share: float = 0.8) -> DataFra
 
     docs has doc_id and text, items has item_id and text. NULL or blank texts on either side
     match nothing; an item of fewer than SHINGLE words must occur as it is. Case and punctuation
-    don't matter. Repeated items each count.
+    don't matter in any script. Repeated items each count.
     """
     spark = docs.sparkSession
     known = items.select(F.col("item_id").cast("long"), "text").where("text is not null")

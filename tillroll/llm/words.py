@@ -1,14 +1,18 @@
 """Vectorised word and shingle hashes over Arrow text columns.
 
 Texts are read as UTF-8 bytes. A byte table says which bytes belong to words and
-which bytes count as equal; everything else separates words. Work is done in
-chunks of about CHUNK_BYTES, so memory stays bounded whatever a batch holds; a
-single longer text makes a chunk of its own.
+which bytes count as equal; everything else separates words. Where case and
+punctuation of every script matter, texts are read as code points instead. Work is
+done in chunks of about CHUNK_BYTES, so memory stays bounded whatever a batch holds;
+a single longer text makes a chunk of its own.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +27,7 @@ _JOIN = np.uint64(0xD1342543DE82EF95)
 
 
 class Chunk(NamedTuple):
-    """Some rows' texts: their bytes end to end, and where each row starts and ends in them."""
+    """Some rows' texts: their bytes or code points end to end, and where each row starts and ends in them."""
 
     first_row: int
     data: np.ndarray
@@ -31,7 +35,7 @@ class Chunk(NamedTuple):
 
 
 class Words(NamedTuple):
-    """Hash and first byte of every word; words of row r are rows[r]:rows[r + 1]."""
+    """Hash and first place of every word; words of row r are rows[r]:rows[r + 1]."""
 
     hashes: np.ndarray
     starts: np.ndarray
@@ -51,12 +55,18 @@ def byte_table(separators: bytes, fold_case: bool) -> np.ndarray:
 EXACT = byte_table(WHITE_SPACE, fold_case=False)
 #: Words split at white space, without regard to the case of A-Z.
 FOLDED = byte_table(WHITE_SPACE, fold_case=True)
-#: Letters and digits only, without regard to the case of A-Z.
-ALPHANUMERIC = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()), fold_case=True)
 #: Letters only, without regard to the case of A-Z.
 LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()), fold_case=True)
 
 
+@cache
+def alphanumeric() -> np.ndarray:
+    """A 64-bit code per code point, 0 for all but letters and digits."""
+    codes = np.random.default_rng(20240229).integers(1, 2**63, sys.maxunicode + 1, dtype=np.uint64)
+    codes[[not chr(c).isalnum() for c in range(len(codes))]] = 0
+    return codes
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every input bit over all 64 output bits."""
     x = x ^ (x >> np.uint64(33))
@@ -82,6 +92,15 @@ def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
         row = last
 
 
+def folded_chunks(column: pa.Array) -> Iterator[Chunk]:
+    """The column's texts in chunks of code points, with case folded by Unicode's rules."""
+    for first_row, data, offsets in chunks(column):
+        content = data.tobytes()
+        texts = [content[a:b].decode(errors="replace").casefold() for a, b in pairwise(offsets.tolist())]
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        yield Chunk(first_row, points, np.cumsum([0, *map(len, texts)]))
+
+
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
