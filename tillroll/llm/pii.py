@@ -21,8 +21,8 @@ ROUNDS = 8
 
 EMAIL = r"[\w.+-]++@[\w-]++(?:\.[\w-]++)++"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}(?!\w)"
-HEX_TOKEN = r"[0-9a-f]{32,64}(?!\w)"
-SECRET_NAME = r"(?:password|passwd|secret|token|api_key)="
+HEX_TOKEN = r"[0-9A-Fa-f]{32,64}(?!\w)"
+SECRET_NAME = r"(?i:password|passwd|secret|token|api_key)="
 SECRET = SECRET_NAME + r"[^\s\"',;&]++"
 IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)"
 DATE = r"(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\w)"
@@ -34,7 +34,7 @@ NUMBER = r"\d{9,19}(?!\w)"
 #: A value starts where no letter or digit stands before it. Where two kinds fit, the earlier one counts.
 ANY = "(?<![A-Za-z0-9])(?:" + "|".join((EMAIL, ACCESS_KEY, HEX_TOKEN, SECRET, IPV4, DATE, PHONE, CARD, IDENTITY, ABROAD, NUMBER)) + ")"
 #: What every text with such a value holds; most texts don't, and are left alone after this quick look.
-HINT = rf"[0-9@]|{SECRET_NAME}|[a-f]{{32}}"
+HINT = rf"[0-9@]|{SECRET_NAME}|[A-Fa-f]{{32}}|AKIA"
 
 #: Dates from 1920 to 2039 are permuted among themselves; a personal date is hardly ever an earlier or later one.
 FIRST_DAY, DAY_PARTS = "1920-01-01", (90, 487)
@@ -147,6 +147,7 @@ def pseudonym(key: str, found: Column) -> Column:
         .when(whole(DATE), _date(key, found))
         .when(whole("|".join((PHONE, CARD, IDENTITY, ABROAD, NUMBER))), _number(key, found))
         .when(whole(ACCESS_KEY), F.concat(F.lit("AKIA"), F.upper(F.substring(digest, 1, 16))))
+        .when(whole(HEX_TOKEN) & found.rlike("[A-F]"), F.upper(F.substring(digest, F.lit(1), F.length(found))))
         .otherwise(_let(F.regexp_extract(found, f"^{SECRET_NAME}", 0), lambda name: F.concat(name, F.substring(digest, F.lit(1), F.length(found) - F.length(name)))))
     )
 
