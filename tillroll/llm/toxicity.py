@@ -21,6 +21,8 @@ from tillroll.llm.sampling import labelled_sample
 BITS = 20
 #: Bytes of a word's beginning that make a feature, so that inflected words share one.
 STEM = 5
+#: A frequent feature whose shares of the toxic and of the other texts differ by no more than this is left out.
+EQUAL = 0.1
 
 _SKIP = np.uint64(0xA24BAED4963EE407)
 
@@ -76,10 +78,16 @@ class Ftrl:
 def fit(rows: list[tuple[int, np.ndarray]], epochs: int = 4) -> tuple[np.ndarray, np.ndarray, float]:
     """Buckets with a weight, their weights, and the bias, from (label, distinct buckets) rows.
 
-    Features of a single text or of over a fifth of all texts tell the classes apart by chance only.
+    Features of a single text tell the classes apart by chance only, and so do those of over a fifth of
+    all texts whose shares of both classes are within EQUAL.
     """
-    seen = np.bincount(np.concatenate([np.empty(0, np.int32), *(b for _, b in rows)]), minlength=1 << BITS)
-    telling = (seen >= 2) & (seen <= 0.2 * len(rows))
+    texts, seen = np.zeros(2), np.zeros((2, 1 << BITS))
+    for label, buckets in rows:
+        texts[label] += 1
+        seen[label, buckets] += 1
+    clean, toxic = seen / np.maximum(texts, 1)[:, None]
+    total = seen.sum(axis=0)
+    telling = (total >= 2) & ((total <= 0.2 * len(rows)) | (np.abs(toxic - clean) > EQUAL))
     rows = [(label, buckets[telling[buckets]]) for label, buckets in rows]
     model, rng = Ftrl(), np.random.default_rng(3)
     for _ in range(epochs):
