@@ -7,7 +7,8 @@ the container that holds most of the varying text; menus, adverts and the like
 are slots too, and are told apart by their element, role or class name.
 
 Only block elements are nodes, and neighbours of the same kind share one node of
-the wrapper, so a wrapper stays small however many pages it has seen.
+the wrapper, so a wrapper stays small however many pages it has seen. It counts the
+texts of such neighbours, which tells those of the template from parts of the article.
 """
 
 from __future__ import annotations
@@ -48,6 +49,9 @@ OUTSIDE_NAMES = frozenset(
     "sharing sidebar social sponsor sponsored subscribe".split()
 )
 
+#: Texts that a node of a wrapper counts; those on most pages stay.
+COUNTED = 64
+
 Node = list  # [label, items]; items are texts and nodes in page order
 
 
@@ -114,7 +118,7 @@ def _digest(node: Node) -> int:
 
 
 def outline(node: Node) -> list:
-    """A page's own wrapper: [label, pages, text length, varying text length, digest or None, children]."""
+    """A page's own wrapper: [label, pages, text length, varying text length, digest or None, children, pages by digest]."""
     children: list = []
     if node[0].rstrip("!") not in TEXT_BLOCKS and not node[0].endswith("!"):
         for item in node[1]:
@@ -125,14 +129,18 @@ def outline(node: Node) -> list:
                 else:
                     children.append(own)
     text = text_of(node)
-    return [node[0], 1, len(text), 0, crc32(text.encode()), children]
+    digest = crc32(text.encode())
+    return [node[0], 1, len(text), 0, digest, children, {str(digest): 1} if node[0] in CONTAINERS else {}]
 
 
 def _join(a: list, b: list, pages: int) -> list:
     """Two matched nodes as one. Texts that differ make a slot."""
     same = a[4] is not None and a[4] == b[4]
     varying = 0 if same else (a[3] if a[4] is None else a[2]) + (b[3] if b[4] is None else b[2])
-    return [a[0], a[1] + pages, a[2] + b[2], varying, a[4] if same else None, merge_children(a[5], b[5], pages)]
+    counts = a[6] | {d: n + a[6].get(d, 0) if pages else 1 for d, n in b[6].items()}
+    if pages and len(counts) > COUNTED:
+        counts = dict(sorted(counts.items(), key=lambda x: -x[1])[:COUNTED])
+    return [a[0], a[1] + pages, a[2] + b[2], varying, a[4] if same else None, merge_children(a[5], b[5], pages), counts]
 
 
 def matching(a: list, b: list) -> int:
@@ -178,7 +186,8 @@ def merge(a: list, b: list) -> list:
 def article_path(wrapper: list) -> tuple[tuple[str, ...], frozenset[tuple[str, int]]]:
     """Labels from the page down to the article, and the template blocks inside it by label and digest."""
     weight = lambda node: 0 if node[0].endswith("!") else (node[3] if node[4] is None else 0) + node[2] / 1000
-    path, node = [], wrapper
+    fixed = lambda node: {(node[0], int(d)) for d, n in node[6].items() if n >= 5 and n >= 0.9 * node[1]}
+    path, node, template = [], wrapper, set()
     while node[0] not in ("article", "main") and not any(c[0] in ("h1", "h2", "p") for c in node[5]):
         inner = [c for c in node[5] if c[0] in CONTAINERS and weight(c)]
         best = max(inner, key=lambda c: (c[0] in ("article", "main"), weight(c)), default=None)
@@ -186,17 +195,22 @@ def article_path(wrapper: list) -> tuple[tuple[str, ...], frozenset[tuple[str, i
             break
         path.append(best[0])
         node = best
-    fixed = [c for c in node[5] if c[0] in CONTAINERS and c[4] is not None and c[1] >= 5] if node[4] is None else []
-    return tuple(path), frozenset((c[0], c[4]) for c in fixed)
+        if node[4] is None:
+            template |= fixed(node)
+    if node[4] is None:
+        template = template.union(*map(fixed, node[5]))
+    return tuple(path), frozenset(template)
 
 
-def find(page: Node, path: tuple[str, ...]) -> Node | None:
-    """The page's node at the path; of several with one label, the one with most text."""
+def find(page: Node, path: tuple[str, ...], without: frozenset[tuple[str, int]] = frozenset()) -> Node | None:
+    """The page's node at the path. Several that fit become one, without those of the template."""
     for label in path:
-        children = [c for c in page[1] if not isinstance(c, str) and c[0] == label]
-        if not children:
+        found = [c for c in page[1] if not isinstance(c, str) and c[0] == label]
+        if not found:
             return None
-        page = children[0] if len(children) == 1 else max(children, key=lambda c: len(text_of(c)))
+        if len(found) > 1:
+            found = [c for c in found if (label, _digest(c)) not in without] or found
+        page = found[0] if len(found) == 1 else [label, [x for c in found for x in (*c[1], " ")]]
     return page
 
 
@@ -209,7 +223,7 @@ def main_text(page: str | None, wrapper: str | None) -> str:
         return ""
     tree = parse(page)
     path, fixed = _article_path(wrapper) if wrapper else ((), frozenset())
-    node = find(tree, path) if path else None
+    node = find(tree, path, fixed) if path else None
     if node is None:
         path, fixed = article_path(outline(tree))
         node = find(tree, path)
