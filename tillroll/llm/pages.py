@@ -49,6 +49,12 @@ OUTSIDE_NAMES = frozenset(
     "sharing sidebar social sponsor sponsored subscribe".split()
 )
 
+#: Elements that hold the whole article, whatever their names say.
+WHOLE = frozenset("html body main article".split())
+#: Elements that are part of an article after all if most of the page's text is in them.
+MAY_HOLD = CONTAINERS - OUTSIDE - WHOLE | {"form"}
+TITLES = frozenset("h1 article main".split())
+
 #: Texts that a node of a wrapper counts; those on most pages stay.
 COUNTED = 64
 
@@ -59,7 +65,7 @@ def _label(tag: str, attributes: str) -> str:
     """The element's name, with a mark if its names say that it isn't part of an article."""
     if tag in OUTSIDE:
         return f"{tag}!"
-    if "=" in attributes:
+    if "=" in attributes and tag not in WHOLE:
         for found in NAMES.finditer(attributes):
             if not OUTSIDE_NAMES.isdisjoint(w.lower() for w in WORDS.findall(found[1] or found[2] or found[3] or "")):
                 return f"{tag}!"
@@ -93,9 +99,54 @@ def parse(page: str) -> Node:
                 open_nodes.append(node)
     if at < len(page):
         open_nodes[-1][1].append(page[at:])
+    _admit(root)
     return root
 
 
+def _inside(node: Node, excluded: bool) -> Iterator[Node | str]:
+    """Texts and nodes below the node; excluded: also those in elements that may hold an article."""
+    for item in node[1]:
+        if isinstance(item, str):
+            yield item
+        elif not item[0].endswith("!") or excluded and item[0][:-1] in MAY_HOLD:
+            yield item
+            yield from _inside(item, excluded)
+
+
+def _extent(node: Node, excluded: bool) -> tuple[int, set[str]]:
+    """How much text is in the node, and which kinds of elements are."""
+    size, labels = 0, set()
+    for item in _inside(node, excluded):
+        if isinstance(item, str):
+            size += len(item.strip())
+        else:
+            labels.add(item[0])
+    return size, labels
+
+
+def _admit(page: Node) -> None:
+    """Marks excluded elements that hold more text than the rest of the page with + instead of !.
+
+    Long comments below an article stay out: title and paragraphs stand outside them.
+    """
+    rest = None
+    waiting = [page]
+    while waiting:
+        for item in waiting.pop()[1]:
+            if isinstance(item, str) or item[0] in TEXT_BLOCKS:
+                continue
+            if item[0].endswith("!"):
+                if item[0][:-1] not in MAY_HOLD:
+                    continue
+                rest = rest or _extent(page, False)
+                size, labels = _extent(item, True)
+                below = "p" in rest[1] and rest[1] & TITLES and not labels & TITLES
+                if size <= rest[0] or below:
+                    continue
+                item[0], rest = f"{item[0][:-1]}+", None
+            waiting.append(item)
+
+
 def text_of(node: Node, without: frozenset[tuple[str, int]] = frozenset()) -> str:
     """The node's text in page order without what isn't part of an article, white space as single spaces."""
     parts: list[str] = []
@@ -130,7 +181,7 @@ def outline(node: Node) -> list:
                     children.append(own)
     text = text_of(node)
     digest = crc32(text.encode())
-    return [node[0], 1, len(text), 0, digest, children, {str(digest): 1} if node[0] in CONTAINERS else {}]
+    return [node[0], 1, len(text), 0, digest, children, {str(digest): 1} if node[0].rstrip("+") in CONTAINERS else {}]
 
 
 def _join(a: list, b: list, pages: int) -> list:
@@ -189,7 +240,7 @@ def article_path(wrapper: list) -> tuple[tuple[str, ...], frozenset[tuple[str, i
     fixed = lambda node: {(node[0], int(d)) for d, n in node[6].items() if n >= 5 and n >= 0.9 * node[1]}
     path, node, template = [], wrapper, set()
     while node[0] not in ("article", "main") and not any(c[0] in ("h1", "h2", "p") for c in node[5]):
-        inner = [c for c in node[5] if c[0] in CONTAINERS and weight(c)]
+        inner = [c for c in node[5] if c[0].rstrip("+") in CONTAINERS and weight(c)]
         best = max(inner, key=lambda c: (c[0] in ("article", "main"), weight(c)), default=None)
         if best is None or weight(best) < 0.6 * weight(node) and best[0] not in ("article", "main"):
             break
@@ -203,9 +254,15 @@ def article_path(wrapper: list) -> tuple[tuple[str, ...], frozenset[tuple[str, i
 
 
 def find(page: Node, path: tuple[str, ...], without: frozenset[tuple[str, int]] = frozenset()) -> Node | None:
-    """The page's node at the path. Several that fit become one, without those of the template."""
+    """The page's node at the path. Several that fit become one, without those of the template.
+
+    An element that holds most of the text on the host's other pages may be too short for that on this one.
+    """
     for label in path:
         found = [c for c in page[1] if not isinstance(c, str) and c[0] == label]
+        if not found and label.endswith("+"):
+            found = [c for c in page[1] if not isinstance(c, str) and c[0] == f"{label[:-1]}!"]
+            found = [max(found, key=lambda c: len(text_of(c)))] if found else []
         if not found:
             return None
         if len(found) > 1:
