@@ -78,7 +78,7 @@ def prefix(shingles: np.ndarray, frequencies: np.ndarray, usual: float, percent:
         first = np.arange(n)
     order = first[np.lexsort((shingles[first], seen[first]))][:longest]
     found = np.cumsum(np.maximum(seen[order] - usual, 0) + 1)
-    matches = np.arange(1, MOST_MATCHES + 1)
+    matches = np.arange(1, max(1, min(MOST_MATCHES, n - least)) + 1)
     costs = found[np.minimum(least + matches, longest) - 1] * (1 + n / 8 / matches)
     best = int(matches[np.argmin(costs)])
     return shingles[order[: min(n, least + best)]], best
