@@ -22,8 +22,12 @@ def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops texts in no language: NULL and empty ones, and those without a letter."""
-    found = language.identify(docs, language.train(docs))
-    return _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN), "no-language")
+    model = language.train(docs)
+    if model is None:  # no document has a label to learn from
+        rejected = docs.where(F.col("text").isNull() | ~F.col("text").rlike(r"\p{L}"))
+    else:
+        rejected = language.identify(docs, model).where(F.col("lang_pred") == language.UNKNOWN)
+    return _without(docs, rejected, "no-language")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,3 +16,9 @@ def test_pipeline_keeps_clean_documents_once(spark, data_root):
     assert set(texts) == {1, 6}
     assert texts[1] == words and "555-2485" not in texts[6]
     assert corpus_pipeline.run(spark, data_dir).count() > 0
+
+
+def test_texts_without_any_language_label_are_kept(spark):
+    rows = [(1, "clean text"), (2, None), (3, ""), (4, "12 ?!"), (5, "Ünï")]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 5}
