@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, decontamination, language, near_duplicates, neighbours, pages, pii, quality, repeated_passages, toxicity
+from tillroll.llm import (bpe, collocations, decontamination, language, near_duplicates, neighbours, pages, pii, quality, ranked_search,
+                          repeated_passages, simhash, toxicity)
 from tillroll.llm.sampling import fold
 from tillroll.llm.tables import stored
 
@@ -74,3 +75,18 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = _table(spark, data_dir, "pages")
     return pages.extract(found, stored(pages.induce_wrappers(found), "wrappers"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words of each language."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def similar_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and groups of those that differ in at most four bits."""
+    return simhash.similar_fingerprints(_table(spark, data_dir, "documents"))

@@ -26,8 +26,8 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(BATCH_SETTING, before)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows of df, written to the shared folder once and read from there.
+def stored(df: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
+    """The rows of df, written to the shared folder once and read from there. `options` go to the Parquet writer.
 
     It cuts the lineage, survives lost executors, and gives Spark the table's true size, by
     which it chooses between broadcasting and shuffling in later joins.
@@ -35,5 +35,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     with small_batches(spark):
-        df.write.parquet(path)
+        df.write.options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
