@@ -5,13 +5,12 @@ position, every word that is frequent enough to be part of a frequent phrase. To
 phrases that are one word longer, the occurrences of the phrases so far are
 merge-joined with those of the words that follow them in the same piece, grouped and
 counted over all documents; occurrences of rare groups are left out before the next
-length. All pieces of a document lie in one row of the stored relation, so the merge
+length. All pieces of a document lie in one block of the stored relation, so the merge
 join needs no shuffle, and counts are added up in each task before they are shuffled.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,36 +22,34 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import words as W
 from tillroll.llm.members import Members
-from tillroll.llm.tables import small_batches, stored
+from tillroll.llm.tables import stored
 from tillroll.llm.top import top
 
 PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 WORDS = W.byte_table(b" \t" + PIECE_ENDS, fold_case=True)
 ENDS = np.isin(np.arange(256), list(PIECE_ENDS))
-SEPARATORS = re.compile(rb"[ \t.,;:!?\x0A-\x0D]+")
+ENDS_TO_SPACES = bytes.maketrans(PIECE_ENDS, b" " * len(PIECE_ENDS))
 UNKNOWN = "und"
+#: Each task remembers up to this many phrases that it has named, so as to name them once.
+NAMED = 1 << 20
 
-RELATION = "places array<int>, words array<long>, starts array<int>, phrases array<long>"
-#: A relation repeats a limited number of ids; with a large dictionary each takes two or three bytes on disk.
-DICTIONARY = {"parquet.dictionary.page.size": str(8 << 20)}
-_POSITION = (1 << 32) - 1
+#: One row holds the occurrences of words and of phrases in about W.CHUNK_BYTES of text.
+RELATION = "words binary, phrases binary"
 
 
 def occurrences(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[W.Chunk, np.ndarray, np.ndarray, np.ndarray]]:
     """For each chunk of texts its words: places, ids and first bytes.
 
-    A place is the text's row in the chunk times 2^32 plus a position; only neighbours in one piece
-    have positions that follow each other. A word's id depends on the language, so that each
-    language is counted by itself.
+    Places rise through the chunk; only neighbours in one piece have places that follow each other. A
+    word's id depends on the language, so that each language is counted by itself.
     """
     codes = {lang: np.uint64(xxhash.xxh64_intdigest(lang)) for lang in langs.unique().to_pylist()}
     own = np.array([codes[lang] for lang in langs.to_pylist()], np.uint64)
     for chunk in W.chunks(texts):
         found = W.words(chunk, WORDS)
         row = np.repeat(np.arange(len(found.rows) - 1), np.diff(found.rows))
-        piece = np.cumsum(ENDS[chunk.data])[found.starts]
-        position = np.arange(len(row)) + np.cumsum(np.diff(piece, prepend=0) > 0)
-        places = row << 32 | position - position[found.rows[row]] if len(row) else row
+        piece = np.cumsum(ENDS[chunk.data])[found.starts] + row
+        places = np.arange(len(row)) + np.cumsum(np.diff(piece, prepend=0) > 0)
         yield chunk, places, W.mix(found.hashes + own[chunk.first_row + row]), found.starts
 
 
@@ -89,40 +86,41 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "lang string, id long, f long").groupBy("lang", "id").agg(F.sum("f").alias("f"))
 
 
-def _packed(n_rows: int, places: np.ndarray, ids: np.ndarray) -> list[pa.Array]:
-    """Occurrences as a list for each row: steps from each position to the next, which are small and repeat, and ids."""
-    offsets = np.searchsorted(places >> 32, np.arange(n_rows + 1))
-    positions = places & _POSITION
-    steps = np.diff(positions, prepend=0)
-    first = offsets[:-1][np.diff(offsets) > 0]
-    steps[first] = positions[first]
-    offsets = pa.array(offsets, pa.int32())
-    return [pa.ListArray.from_arrays(offsets, pa.array(steps, pa.int32())), pa.ListArray.from_arrays(offsets, pa.array(ids.view(np.int64)))]
+def _packed(places: np.ndarray, ids: np.ndarray) -> bytes:
+    """Sorted occurrences in two or three bytes each: steps between places are small, and few ids make up most of a text."""
+    columns = [pa.array(np.diff(places, prepend=0)), pa.array(ids).dictionary_encode()]
+    batch, sink = pa.record_batch(columns, ["steps", "ids"]), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
 
-def _unpacked(steps: pa.ListArray, ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    sizes = steps.value_lengths().to_numpy(zero_copy_only=False)
-    total = np.concatenate(([0], np.cumsum(steps.flatten().to_numpy(), dtype=np.int64)))
-    before = total[np.cumsum(sizes) - sizes]
-    places = total[1:] + np.repeat((np.arange(len(sizes)) << 32) - before, sizes)
-    return places, ids.flatten().to_numpy().view(np.uint64)
+def _unpacked(packed: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    batch = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+    return np.cumsum(batch["steps"].to_numpy()), batch["ids"].dictionary_decode().to_numpy()
 
 
-def _relation(n_rows: int, places: np.ndarray, words: np.ndarray, starts: np.ndarray, phrases: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(_packed(n_rows, places, words) + _packed(n_rows, starts, phrases), ["places", "words", "starts", "phrases"])
+def _longer(words: pa.Scalar, phrases: pa.Scalar, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The merge join of one row of a relation whose phrases have `length` words."""
+    known = _unpacked(words)
+    return merged(*known, *(_unpacked(phrases) if phrases.is_valid else known), length)
+
+
+def _relation(words: bytes, phrases: bytes | None) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([words], pa.binary()), pa.array([phrases], pa.binary())], ["words", "phrases"])
 
 
 def word_relation(docs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The occurrence relation of frequent words, a row for each document; its phrases are those words."""
+    """The occurrence relation of frequent words. Its phrases are those words too, and aren't stored again."""
     known = _members(frequent)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, places, words, _ in occurrences(batch["text"], batch["lang"]):
+            for _, places, words, _ in occurrences(batch["text"], batch["lang"]):
                 held = known.value.holds(words)
-                yield _relation(len(chunk.offsets) - 1, *[places[held], words[held]] * 2)
+                yield _relation(_packed(places[held], words[held]), None)
 
-    return stored(docs.mapInArrow(keep, RELATION), "occurrences", DICTIONARY)
+    return stored(docs.mapInArrow(keep, RELATION), "occurrences")
 
 
 def phrase_counts(relation: DataFrame, length: int) -> DataFrame:
@@ -130,11 +128,10 @@ def phrase_counts(relation: DataFrame, length: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, words, starts, phrases = batch.columns
-            yield _counts(merged(*_unpacked(places, words), *_unpacked(starts, phrases), length)[1])
+            for words, phrases in zip(*batch.columns, strict=True):
+                yield _counts(_longer(words, phrases, length)[1])
 
-    with small_batches(relation.sparkSession):
-        return relation.mapInArrow(count, "id long, f long").groupBy("id").agg(F.sum("f").alias("f"))
+    return relation.mapInArrow(count, "id long, f long").groupBy("id").agg(F.sum("f").alias("f"))
 
 
 def longer_relation(relation: DataFrame, length: int, frequent: DataFrame) -> DataFrame:
@@ -143,12 +140,12 @@ def longer_relation(relation: DataFrame, length: int, frequent: DataFrame) -> Da
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, words = _unpacked(batch["places"], batch["words"])
-            starts, phrases = merged(places, words, *_unpacked(batch["starts"], batch["phrases"]), length)
-            held = known.value.holds(phrases)
-            yield _relation(len(batch), places, words, starts[held], phrases[held])
+            for words, phrases in zip(*batch.columns, strict=True):
+                starts, longer = _longer(words, phrases, length)
+                held = known.value.holds(longer)
+                yield _relation(words.as_py(), _packed(starts[held], longer[held]))
 
-    return stored(relation.mapInArrow(extend, RELATION), "occurrences", DICTIONARY)
+    return stored(relation.mapInArrow(extend, RELATION), "occurrences")
 
 
 def named(docs: DataFrame, groups: DataFrame, most_words: int) -> DataFrame:
@@ -156,20 +153,22 @@ def named(docs: DataFrame, groups: DataFrame, most_words: int) -> DataFrame:
     known = _members(groups)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = np.zeros(NAMED, np.uint64)
         for batch in batches:
             for chunk, places, words, begins in occurrences(batch["text"], batch["lang"]):
-                text, begins = chunk.data.tobytes().lower(), np.append(begins, len(chunk.data))
+                text, begins = chunk.data.tobytes().lower().translate(ENDS_TO_SPACES), np.append(begins, len(chunk.data))
                 starts, phrases = places, words
                 for length in range(1, most_words + 1):
                     if length > 1:
                         starts, phrases = merged(places, words, starts, phrases, length - 1)
                     ids, first = np.unique(phrases, return_index=True)
-                    held = known.value.holds(ids)
+                    held = known.value.holds(ids) & (done[ids % NAMED] != ids)
+                    done[ids[held] % NAMED] = ids[held]
                     at = np.searchsorted(places, starts[first[held]])
-                    # Up to the next word after the phrase there may be separators, which splitting takes away.
                     spans = zip(begins[at].tolist(), begins[at + length].tolist(), strict=True)
-                    found = [b" ".join(SEPARATORS.split(text[a:b])[:length]) for a, b in spans]
-                    langs = batch["lang"].take(pa.array(chunk.first_row + (places[at] >> 32)))
+                    found = [b" ".join(text[a:b].split()) for a, b in spans]
+                    row = chunk.first_row + np.searchsorted(chunk.offsets, begins[at], "right") - 1
+                    langs = batch["lang"].take(pa.array(row))
                     columns = [pa.array(ids[held].view(np.int64)), langs, pa.array(found, pa.binary()).cast(pa.string())]
                     yield pa.record_batch(columns, ["id", "lang", "phrase"])
 
