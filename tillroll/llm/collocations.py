@@ -12,6 +12,7 @@ join needs no shuffle, and counts are added up in each task before they are shuf
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,6 @@ WORDS = W.byte_table(b" \t" + PIECE_ENDS, fold_case=True)
 ENDS = np.isin(np.arange(256), list(PIECE_ENDS))
 ENDS_TO_SPACES = bytes.maketrans(PIECE_ENDS, b" " * len(PIECE_ENDS))
 UNKNOWN = "und"
-#: Each task remembers up to this many phrases that it has named, so as to name them once.
-NAMED = 1 << 20
 
 #: One row holds the occurrences of words and of phrases in about W.CHUNK_BYTES of text.
 RELATION = "words binary, phrases binary"
@@ -53,13 +52,18 @@ def occurrences(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[W.Chunk, np.
         yield chunk, places, W.mix(found.hashes + own[chunk.first_row + row]), found.starts
 
 
-def merged(places: np.ndarray, words: np.ndarray, starts: np.ndarray, phrases: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge-joins phrases of `length` words with the words that follow them: start and id of each longer phrase."""
+def merged(places: np.ndarray, words: np.ndarray, starts: np.ndarray, phrases: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge-joins phrases of `length` words with the words that follow them: start, phrase and next word of each match."""
     if not len(places):
-        return starts, phrases
+        return starts[:0], phrases[:0], words
     at = np.minimum(np.searchsorted(places, starts + length), len(places) - 1)
     follows = places[at] == starts + length
-    return starts[follows], W.mix(phrases[follows] * np.uint64(3) + words[at[follows]])
+    return starts[follows], phrases[follows], words[at[follows]]
+
+
+def longer_id(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The id of a phrase with one more word."""
+    return W.mix(phrase * np.uint64(3) + word)
 
 
 def _members(groups: DataFrame):
@@ -67,23 +71,21 @@ def _members(groups: DataFrame):
     return groups.sparkSession.sparkContext.broadcast(Members(groups.select(F.col("id").alias("hash"))))
 
 
-def _counts(ids: np.ndarray, *before: pa.Scalar) -> pa.RecordBatch:
-    found, counts = np.unique(ids, return_counts=True)
-    columns = [pa.repeat(value, len(found)) for value in before] + [pa.array(found.view(np.int64)), pa.array(counts)]
-    return pa.record_batch(columns, ["lang", "id", "f"][-len(columns) :])
-
-
 def word_counts(docs: DataFrame) -> DataFrame:
-    """(lang, id, f): the occurrences of every word."""
+    """(lang, id, phrase, f): every word and its number of occurrences."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch["lang"].unique():
                 own = batch.filter(pc.equal(batch["lang"], lang))
-                for _, _, words, _ in occurrences(own["text"], own["lang"]):
-                    yield _counts(words, lang)
+                for chunk, _, words, begins in occurrences(own["text"], own["lang"]):
+                    text, ends = chunk.data.tobytes().lower().translate(ENDS_TO_SPACES), np.append(begins[1:], len(chunk.data))
+                    ids, first, counts = np.unique(words, return_index=True, return_counts=True)
+                    found = [text[a:b].rstrip() for a, b in zip(begins[first].tolist(), ends[first].tolist(), strict=True)]
+                    columns = [pa.repeat(lang, len(ids)), pa.array(ids.view(np.int64)), pa.array(found, pa.binary()).cast(pa.string()), pa.array(counts)]
+                    yield pa.record_batch(columns, ["lang", "id", "phrase", "f"])
 
-    return docs.mapInArrow(count, "lang string, id long, f long").groupBy("lang", "id").agg(F.sum("f").alias("f"))
+    return docs.mapInArrow(count, "lang string, id long, phrase string, f long").groupBy("lang", "id", "phrase").agg(F.sum("f").alias("f"))
 
 
 def _packed(places: np.ndarray, ids: np.ndarray) -> bytes:
@@ -100,10 +102,11 @@ def _unpacked(packed: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(batch["steps"].to_numpy()), batch["ids"].dictionary_decode().to_numpy()
 
 
-def _longer(words: pa.Scalar, phrases: pa.Scalar, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The merge join of one row of a relation whose phrases have `length` words."""
-    known = _unpacked(words)
-    return merged(*known, *(_unpacked(phrases) if phrases.is_valid else known), length)
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for words, phrases in zip(*batch.columns, strict=True):
+            known = _unpacked(words)
+            yield *known, *(_unpacked(phrases) if phrases.is_valid else known)
 
 
 def _relation(words: bytes, phrases: bytes | None) -> pa.RecordBatch:
@@ -123,57 +126,45 @@ def word_relation(docs: DataFrame, frequent: DataFrame) -> DataFrame:
     return stored(docs.mapInArrow(keep, RELATION), "occurrences")
 
 
-def phrase_counts(relation: DataFrame, length: int) -> DataFrame:
-    """(id, f) of all phrases that are one word longer than the relation's, which have `length` words."""
+def phrase_counts(relation: DataFrame, length: int, least_count: int) -> DataFrame:
+    """(id, head, word, f) of the frequent phrases that are one word longer than the relation's, which have `length` words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            _, heads, words = merged(*row, length)
+            _, first, counts = np.unique(longer_id(heads, words), return_index=True, return_counts=True)
+            yield pa.record_batch([pa.array(heads[first].view(np.int64)), pa.array(words[first].view(np.int64)), pa.array(counts)], ["head", "word", "f"])
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words, phrases in zip(*batch.columns, strict=True):
-                yield _counts(_longer(words, phrases, length)[1])
+            heads, words = [batch[name].to_numpy().view(np.uint64) for name in ("head", "word")]
+            yield batch.append_column("id", pa.array(longer_id(heads, words).view(np.int64)))
 
-    return relation.mapInArrow(count, "id long, f long").groupBy("id").agg(F.sum("f").alias("f"))
+    counted = relation.mapInArrow(count, "head long, word long, f long").groupBy("head", "word").agg(F.sum("f").alias("f"))
+    return counted.where(F.col("f") >= least_count).mapInArrow(identify, "head long, word long, f long, id long")
 
 
 def longer_relation(relation: DataFrame, length: int, frequent: DataFrame) -> DataFrame:
-    """The relation with its phrases replaced by the frequent ones that are one word longer."""
+    """The relation with its phrases replaced by the frequent ones that are one word longer, and only the words that may follow them."""
     known = _members(frequent)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words, phrases in zip(*batch.columns, strict=True):
-                starts, longer = _longer(words, phrases, length)
-                held = known.value.holds(longer)
-                yield _relation(words.as_py(), _packed(starts[held], longer[held]))
+        for places, words, starts, phrases in _rows(batches):
+            starts, heads, last = merged(places, words, starts, phrases, length)
+            longer = longer_id(heads, last)
+            held = known.value.holds(longer)
+            starts, longer = starts[held], longer[held]
+            next_ones = np.isin(places, starts + length + 1, assume_unique=True)
+            yield _relation(_packed(places[next_ones], words[next_ones]), _packed(starts, longer))
 
     return stored(relation.mapInArrow(extend, RELATION), "occurrences")
 
 
-def named(docs: DataFrame, groups: DataFrame, most_words: int) -> DataFrame:
-    """(lang, phrase, f) for the groups (id, f) of up to most_words words, joined by spaces."""
-    known = _members(groups)
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done = np.zeros(NAMED, np.uint64)
-        for batch in batches:
-            for chunk, places, words, begins in occurrences(batch["text"], batch["lang"]):
-                text, begins = chunk.data.tobytes().lower().translate(ENDS_TO_SPACES), np.append(begins, len(chunk.data))
-                starts, phrases = places, words
-                for length in range(1, most_words + 1):
-                    if length > 1:
-                        starts, phrases = merged(places, words, starts, phrases, length - 1)
-                    ids, first = np.unique(phrases, return_index=True)
-                    held = known.value.holds(ids) & (done[ids % NAMED] != ids)
-                    done[ids[held] % NAMED] = ids[held]
-                    at = np.searchsorted(places, starts[first[held]])
-                    spans = zip(begins[at].tolist(), begins[at + length].tolist(), strict=True)
-                    found = [b" ".join(text[a:b].split()) for a, b in spans]
-                    row = chunk.first_row + np.searchsorted(chunk.offsets, begins[at], "right") - 1
-                    langs = batch["lang"].take(pa.array(row))
-                    columns = [pa.array(ids[held].view(np.int64)), langs, pa.array(found, pa.binary()).cast(pa.string())]
-                    yield pa.record_batch(columns, ["id", "lang", "phrase"])
-
-    names = docs.mapInArrow(name, "id long, lang string, phrase string").distinct()
-    return names.join(groups, "id").select("lang", "phrase", "f")
+def named(groups: DataFrame, shorter: DataFrame, words: DataFrame) -> DataFrame:
+    """(lang, id, phrase, f) for groups (id, head, word, f), from the names of their heads and of single words."""
+    heads = shorter.select(F.col("id").alias("head"), "lang", F.col("phrase").alias("first"))
+    last = words.select(F.col("id").alias("word"), F.col("phrase").alias("last"))
+    return groups.join(heads, "head").join(last, "word").select("lang", "id", F.concat_ws(" ", "first", "last").alias("phrase"), "f")
 
 
 def scored(groups: DataFrame) -> DataFrame:
@@ -215,14 +206,14 @@ def collocations(docs: DataFrame, most_words: int = 3, least_count: int = 10, pe
     """
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"))
     all_words = stored(word_counts(docs), "words")
-    frequent = all_words.where(F.col("f") >= least_count).select("id", "f")
-    groups, relation = frequent, word_relation(docs, frequent)
+    words = all_words.where(F.col("f") >= least_count)
+    levels, relation, frequent = [words], word_relation(docs, words), words
     for length in range(1, most_words):
         if length > 1:
             relation = longer_relation(relation, length - 1, frequent)
-        frequent = stored(phrase_counts(relation, length).where(F.col("f") >= least_count), "phrases")
-        groups = groups.union(frequent)
-    candidates = stored(scored(stored(named(docs, groups, most_words), "named")), "scored")
+        frequent = stored(phrase_counts(relation, length, least_count), "phrases")
+        levels.append(stored(named(frequent, levels[-1], words), "named"))
+    candidates = stored(scored(reduce(DataFrame.union, levels).select("lang", "phrase", "f")), "scored")
     order = [F.desc("score"), F.desc("a"), F.col("phrase")]
     best = top(not_part_of_longer(candidates, percent), "lang", order, k)
     totals = all_words.groupBy("lang").agg(F.sum("f").alias("n"))
