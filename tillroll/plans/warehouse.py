@@ -18,6 +18,8 @@ across loads, which is exactly what a full rebuild would give.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from tillroll.operators import star as star_ops
 from tillroll.operators.cleaning import RAW_STAGED_LINES_SQL, STG_INVOICE_SQL, load_raw_lines, stage_invoices
 from tillroll.operators.star import DIM_CUSTOMER_SQL, DIM_DATE_SQL, DIM_PRODUCT_SQL, FACT_INVOICE_LINE_SQL
 from tillroll.plans.storage import shared_dir, write_table
+from tillroll.sources.csv_splits import read_csv_splits
+
+log = logging.getLogger(__name__)
 
 TABLES = ("stg_invoice_raw", "stg_invoice", "dim_customer", "dim_product", "dim_date", "fact_invoice_line")
 VIEWS = ("v_sales", "v_returns", "v_daily_revenue", "v_monthly_revenue", "v_country_revenue",
@@ -148,6 +153,15 @@ def build_star_schema(spark: SparkSession, feed_lines: DataFrame, root: str) ->
     return spark.createDataFrame(counts, "tbl string, n_rows bigint")
 
 
+def build_star_from_csv(spark: SparkSession, paths, root: str, aliases: dict[str, str] | None = None) -> Star:
+    """Full refresh of the star in ``root`` from the CSV exports under ``paths``
+    (files or folders), however large each is. Logs the number of rows loaded."""
+    counts = build_star_schema(spark, read_csv_splits(spark, paths, aliases or {}), root)
+    for row in counts.collect():
+        log.info("%s: %d rows", row.tbl, row.n_rows)
+    return load_star(spark, root)
+
+
 def refresh_star(spark: SparkSession, new_lines: DataFrame, root: str, load_id: int) -> Star:
     """Add newly arrived raw feed lines to the stored star as load ``load_id``.
 
