@@ -58,13 +58,14 @@ def load_raw_lines(lines: DataFrame, tokens=NULL_TOKENS, keep: tuple[str, ...] =
     return out.select(*BUSINESS_COLUMNS, "source_file", *keep)
 
 
-def stage_invoices(raw: DataFrame) -> DataFrame:
+def stage_invoices(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed staging (``stg_invoice``) from raw staged lines.
 
     Quantity is truncated toward zero, a float-rendered buyer number such as
     ``20731.0`` loses its ``.0``, a missing buyer becomes ``UNKNOWN`` (an
     ordinary customer from here on) and the country loses edge ASCII spaces.
-    Invoice and buyer text is otherwise kept as exported.
+    Invoice and buyer text is otherwise kept as exported. ``keep`` names extra
+    input columns to carry along.
     """
     kept = raw.where(F.col("quantity").isNotNull() & F.col("price").isNotNull())
     return kept.select(
@@ -79,6 +80,7 @@ def stage_invoices(raw: DataFrame) -> DataFrame:
             F.regexp_replace("customer_id", r"^(\d+)\.0\z", "$1"), F.lit("UNKNOWN")
         ).alias("customer_id"),
         strip_spaces(F.col("country")).alias("country"),
+        *keep,
     )
 
 

@@ -48,8 +48,9 @@ def dim_date(stg: DataFrame) -> DataFrame:
     return days.select("date_key", *date_parts(F.col("date_key")))
 
 
-def fact_invoice_line(stg: DataFrame) -> DataFrame:
-    """One row per staged line with exact signed revenue = quantity x price."""
+def fact_invoice_line(stg: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per staged line with exact signed revenue = quantity x price.
+    ``keep`` names extra staged columns to carry along."""
     revenue = (F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast("decimal(28,4)")
     return stg.select(
         F.col("invoice_date").alias("date_key"),
@@ -59,6 +60,7 @@ def fact_invoice_line(stg: DataFrame) -> DataFrame:
         "quantity",
         "unit_price",
         revenue.alias("line_revenue"),
+        *keep,
     )
 
 

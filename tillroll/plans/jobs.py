@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from tillroll.model import Star
 from tillroll.operators import star as star_sql
-from tillroll.operators import (approx, baskets, cleaning, customers, filters, invoices, learning,
-                                quality, revenue, sliced)
-from tillroll.plans import dashboard, storage, warehouse
+from tillroll.operators import (approx, baskets, cleaning, customers, deliveries, filters, invoices, learning,
+                                migration, quality, revenue, sliced)
+from tillroll.plans import dashboard, storage, tracing, warehouse
 from tillroll.sources import exports, feeds
 
 DEFAULT_SLICE = sliced.DEFAULT_SLICE
@@ -37,6 +37,7 @@ log = logging.getLogger(__name__)
 
 _lock = threading.Lock()
 _built: dict[tuple[str, str], tuple[int, str]] = {}
+_indexes: dict[str, str] = {}
 
 
 def _build_warehouse(spark: SparkSession, data_dir: str, digest: int) -> DataFrame:
@@ -144,6 +145,19 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.register_views(spark, stored_star(spark, data_dir))
 
 
+def trace_product_invoices(spark: SparkSession, data_dir: str, product_ids=("POST",)) -> DataFrame:
+    """Complete invoices that carried one of the products, looked up in the
+    stored fact. The index is written on first use of each stored star."""
+    root = warehouse_root(spark, data_dir)
+    fact = warehouse.load_star(spark, root).fact
+    with _lock:
+        if root not in _indexes:
+            path = storage.new_run_dir(spark, "index")
+            tracing.write_invoice_index(fact, path)
+            _indexes[root] = path
+    return tracing.trace_product_invoices(spark, fact, _indexes[root], product_ids)
+
+
 # An ad-hoc question over the published names: lines and revenue per month of
 # the customers seen in one country, within a day range, with bound values.
 COUNTRY_MONTHS_SQL = (
@@ -288,6 +302,16 @@ def revenue_restatement(spark, data_dir):
     return revenue.revenue_restatement(cleaning.load_raw_lines(current, keep=("received_at",)))
 
 
+def revenue_counted_once(spark, data_dir):
+    """Monthly revenue without repeated deliveries; the fact without them is
+    written as ``fact_invoice_line_once``."""
+    root = storage.new_run_dir(spark, "once")
+    storage.write_table(deliveries.reconciled_lines(feeds.read_feed_lines(spark, data_dir)), f"{root}/reconciled_lines")
+    reconciled = spark.read.parquet(f"{root}/reconciled_lines")
+    warehouse.write_fact_layout(deliveries.fact_once(reconciled), f"{root}/fact_invoice_line_once")
+    return deliveries.revenue_counted_once(reconciled)
+
+
 def pareto_product_share(spark, data_dir):
     return revenue.pareto_product_share(stored_star(spark, data_dir))
 
@@ -334,6 +358,12 @@ def rfm_quintile_scores(spark, data_dir):
     return customers.rfm_quintile_scores(stored_star(spark, data_dir))
 
 
+def rfm_migration(spark, data_dir):
+    path = f"{storage.new_run_dir(spark, 'migration')}/monthly_states"
+    storage.write_table(migration.monthly_states(stored_star(spark, data_dir)), path)
+    return migration.rfm_migration(spark.read.parquet(path))
+
+
 def monetary_p99_cap(spark, data_dir):
     return customers.monetary_p99_cap(stored_star(spark, data_dir))
 
