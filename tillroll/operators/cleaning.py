@@ -9,7 +9,7 @@ All of it is row-local: one narrow stage with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_decimal, with_invoice_ts
@@ -18,6 +18,9 @@ from tillroll.model import BUSINESS_COLUMNS
 
 REQUIRED = ("invoice", "stock_code", "invoice_date", "price", "quantity")
 
+# Stands for the buyer of lines without one.
+UNKNOWN_BUYER = "UNKNOWN"
+
 
 def apply_null_tokens(lines: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     """Replace exact null tokens by NULL in every business text column."""
@@ -58,6 +61,11 @@ def load_raw_lines(lines: DataFrame, tokens=NULL_TOKENS, keep: tuple[str, ...] =
     return out.select(*BUSINESS_COLUMNS, "source_file", *keep)
 
 
+def buyer_number(col: Column) -> Column:
+    """A raw buyer number as staging writes it: ``20731.0`` loses its ``.0``."""
+    return F.regexp_replace(col, r"^(\d+)\.0\z", "$1")
+
+
 def stage_invoices(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed staging (``stg_invoice``) from raw staged lines.
 
@@ -76,9 +84,7 @@ def stage_invoices(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("invoice_date").alias("invoice_dt"),
         F.to_date("invoice_date").alias("invoice_date"),
         F.col("price").alias("unit_price"),
-        F.coalesce(
-            F.regexp_replace("customer_id", r"^(\d+)\.0\z", "$1"), F.lit("UNKNOWN")
-        ).alias("customer_id"),
+        F.coalesce(buyer_number(F.col("customer_id")), F.lit(UNKNOWN_BUYER)).alias("customer_id"),
         strip_spaces(F.col("country")).alias("country"),
         *keep,
     )

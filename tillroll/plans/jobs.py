@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tillroll.model import Star
 from tillroll.operators import star as star_sql
 from tillroll.operators import (approx, baskets, cleaning, customers, deliveries, filters, invoices, learning,
-                                migration, quality, revenue, sliced)
-from tillroll.plans import dashboard, storage, tracing, warehouse
+                                migration, quality, recommendations, revenue, sliced)
+from tillroll.plans import dashboard, retention, storage, tracing, warehouse
 from tillroll.sources import exports, feeds
 
 DEFAULT_SLICE = sliced.DEFAULT_SLICE
@@ -201,6 +201,14 @@ def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_lines()
 
 
+def anonymise_inactive_customers(spark: SparkSession, data_dir: str, inactive_days: int = 730) -> DataFrame:
+    """Build a star of its own, remove the identity of long inactive buyers from
+    all its tables, and return its fact."""
+    root = storage.new_run_dir(spark, "retention")
+    warehouse.build_star_schema(spark, feeds.read_feed_lines(spark, data_dir), root)
+    return retention.anonymise_inactive_customers(spark, root, inactive_days).fact_lines()
+
+
 # Quality ----------------------------------------------------------------------
 
 def table_row_counts(spark, data_dir):
@@ -492,6 +500,10 @@ def customer_kmeans_segments(spark, data_dir):
     return learning.customer_kmeans_segments(stored_star(spark, data_dir))
 
 
+def customer_recommendations(spark, data_dir):
+    return recommendations.customer_recommendations(stored_star(spark, data_dir))
+
+
 def churn_propensity(spark, data_dir):
     return learning.churn_propensity(stored_star(spark, data_dir))
 
