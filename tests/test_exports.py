@@ -107,6 +107,21 @@ def test_workbook_without_references(spark):
     assert len(rows) == 4 and len(set(rows)) == 2
 
 
+def test_damaged_cells_cost_only_themselves(spark):
+    """Made-up damage: a date far out of range, a shared text that doesn't exist, and a number that is none."""
+    damage = {"44647.5": "99999999999", '<c r="C2" t="s"><v>10<': '<c r="C2" t="s"><v>999<', "<v>2.5<": "<v>two<"}
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(make_workbook())) as whole, zipfile.ZipFile(buf, "w") as broken:
+        for name in whole.namelist():
+            text = whole.read(name).decode()
+            for old, new in damage.items():
+                text = text.replace(old, new)
+            broken.writestr(name, text)
+    rows = read_export_lines(files_frame(spark, [("a.xlsx", buf.getvalue())]), ALIASES).orderBy("line_no").collect()
+    assert [(r.invoice, r.description, r.invoice_date, r.price, r.country, r.problem) for r in rows] == [
+        ("500", "999", "99999999999", "two", "France", None), ("501", None, "2022-03-28 06:00:00", "10", "UK", None)]
+
+
 def test_csv_landing_files_match_python_csv(spark, small_dir):
     """Every CSV landing file decodes to what Python's csv module reads."""
     import csv

@@ -86,6 +86,21 @@ def _decode_files(lookup: dict[str, str]):
         def text_of(node):
             return "".join(t.text or "" for t in node.iter(f"{ns}t"))
 
+        def cell_text(c, shared, date_styles):
+            kind, v = c.get("t", "n"), c.findtext(f"{ns}v")
+            if kind == "inlineStr":
+                node = c.find(f"{ns}is")
+                return text_of(node) if node is not None else None
+            if not v:
+                return None
+            if kind == "s":
+                return shared[int(v)]
+            if kind in ("str", "e"):
+                return v
+            if kind == "b":
+                return "TRUE" if v == "1" else "FALSE"
+            return serial_text(v) if int(c.get("s", "0")) in date_styles else number_text(v)
+
         def workbook_rows(content):
             z = zipfile.ZipFile(io.BytesIO(content))
             names = set(z.namelist())
@@ -117,23 +132,10 @@ def _decode_files(lookup: dict[str, str]):
                 line_no = int(row.get("r", line_no + 1))
                 cells, at = {}, -1
                 for c in row.iter(f"{ns}c"):
-                    kind = c.get("t", "n")
-                    v = c.find(f"{ns}v")
-                    if kind == "inlineStr":
-                        node = c.find(f"{ns}is")
-                        value = text_of(node) if node is not None else None
-                    elif v is None or v.text is None:
-                        value = None
-                    elif kind == "s":
-                        value = shared[int(v.text)]
-                    elif kind in ("str", "e"):
-                        value = v.text
-                    elif kind == "b":
-                        value = "TRUE" if v.text == "1" else "FALSE"
-                    elif int(c.get("s", "0")) in date_styles:
-                        value = serial_text(v.text)
-                    else:
-                        value = number_text(v.text)
+                    try:
+                        value = cell_text(c, shared, date_styles)
+                    except (ValueError, OverflowError, IndexError):  # a damaged cell costs only itself
+                        value = c.findtext(f"{ns}v")
                     at = col_index(c.get("r")) if c.get("r") else at + 1
                     cells[at] = value
                 yield line_no, cells
