@@ -9,6 +9,8 @@ are slots too, and are told apart by their element, role or class name.
 Only block elements are nodes, and neighbours of the same kind share one node of
 the wrapper, so a wrapper stays small however many pages it has seen. It counts the
 texts of such neighbours, which tells those of the template from parts of the article.
+Containers that hold nothing but one of the same kind count as one, and a wrapper goes
+LEVELS deep. A block at that depth is taken whole, so pages may be nested as deeply as they like.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -34,6 +37,9 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
+#: How deep a wrapper goes.
+LEVELS = 100
+
 #: Elements that hold other blocks.
 CONTAINERS = frozenset("html body div section article main header footer nav aside form td tr tbody table center".split())
 #: Elements that hold text; blocks below them don't matter to the template.
@@ -42,12 +48,19 @@ TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl li dt dd pre blockquote fi
 VOID = frozenset("br hr img input meta link area base col embed source track wbr".split())
 #: Elements that are never part of an article.
 OUTSIDE = frozenset("nav footer aside form head menu dialog button".split())
-#: Words in a class, id or role that mark what isn't part of an article.
+#: Words that, as a class, id or role, mark what isn't part of an article.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related replies search share "
     "sharing sidebar social sponsor sponsored subscribe".split()
 )
+#: Words about layout that may stand beside them. Any other word gives the name another subject: share-buttons, but share-price.
+LAYOUT = frozenset(
+    "area articles bar block bottom box button buttons card cards column container content form frame global group icons inner "
+    "item items left link links list main outer overlay page panel posts primary region reply respond right row secondary "
+    "section signup site slot sticky stories thread title toolbar top unit widget widgets wrap wrapper zone".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Elements that hold the whole article, whatever their names say.
 WHOLE = frozenset("html body main article".split())
@@ -61,13 +74,19 @@ COUNTED = 64
 Node = list  # [label, items]; items are texts and nodes in page order
 
 
+def _names_outside(name: str) -> bool:
+    words = {w.lower() for w in WORDS.findall(name)}
+    return not OUTSIDE_NAMES.isdisjoint(words) and words <= OUTSIDE_NAMES | LAYOUT
+
+
 def _label(tag: str, attributes: str) -> str:
     """The element's name, with a mark if its names say that it isn't part of an article."""
     if tag in OUTSIDE:
         return f"{tag}!"
-    if "=" in attributes and tag not in WHOLE:
+    # The id of a heading repeats its words, so it says nothing about its place on the page.
+    if "=" in attributes and tag not in WHOLE and tag not in HEADINGS:
         for found in NAMES.finditer(attributes):
-            if not OUTSIDE_NAMES.isdisjoint(w.lower() for w in WORDS.findall(found[1] or found[2] or found[3] or "")):
+            if any(map(_names_outside, (found[1] or found[2] or found[3] or "").split())):
                 return f"{tag}!"
     return tag
 
@@ -76,6 +95,13 @@ def parse(page: str) -> Node:
     """The page's tree of block elements. Whatever is open at the end is closed there."""
     root: Node = ["page", []]
     open_nodes, at = [root], 0
+    count: Counter[str] = Counter()  # open elements by name
+
+    def close() -> str:
+        tag = open_nodes.pop()[0].rstrip("!")
+        count[tag] -= 1
+        return tag
+
     for token in TOKEN.finditer(page):
         if token.start() > at:
             open_nodes[-1][1].append(page[at : token.start()])
@@ -87,80 +113,95 @@ def parse(page: str) -> Node:
             open_nodes[-1][1].append(" ")
         elif tag in CONTAINERS or tag in TEXT_BLOCKS or tag in OUTSIDE:
             if ends:
-                if any(n[0].rstrip("!") == tag for n in open_nodes[1:]):
-                    while open_nodes.pop()[0].rstrip("!") != tag:
+                if count[tag]:
+                    while close() != tag:
                         pass
                 continue
             if open_nodes[-1][0] == "p" or tag in ("li", "td", "tr", "dt", "dd") and tag == open_nodes[-1][0]:
-                open_nodes.pop()
+                close()
             node: Node = [_label(tag, token[4]), []]
             open_nodes[-1][1].append(node)
             if tag not in VOID:
                 open_nodes.append(node)
+                count[tag] += 1
     if at < len(page):
         open_nodes[-1][1].append(page[at:])
-    _admit(root)
+    nodes = _nodes(root)
+    _admit(root, nodes)
+    for node in reversed(nodes):
+        filled = [x for x in node[1] if not isinstance(x, str) or x.strip()]
+        if len(filled) == 1 and filled[0][0] == node[0] and node[0] in CONTAINERS:
+            node[1] = filled[0][1]
     return root
 
 
-def _inside(node: Node, excluded: bool) -> Iterator[Node | str]:
-    """Texts and nodes below the node; excluded: also those in elements that may hold an article."""
-    for item in node[1]:
-        if isinstance(item, str):
-            yield item
-        elif not item[0].endswith("!") or excluded and item[0][:-1] in MAY_HOLD:
-            yield item
-            yield from _inside(item, excluded)
-
-
-def _extent(node: Node, excluded: bool) -> tuple[int, set[str]]:
-    """How much text is in the node, and which kinds of elements are."""
-    size, labels = 0, set()
-    for item in _inside(node, excluded):
-        if isinstance(item, str):
-            size += len(item.strip())
-        else:
-            labels.add(item[0])
-    return size, labels
+def _nodes(root: Node) -> list[Node]:
+    """The node and all below it, each before those that it holds."""
+    nodes = [root]
+    for node in nodes:
+        nodes += [item for item in node[1] if not isinstance(item, str)]
+    return nodes
 
 
-def _admit(page: Node) -> None:
+def _extents(nodes: list[Node]) -> dict[int, tuple[int, bool, bool, int, bool]]:
+    """By node: text size, whether it holds paragraphs and titles; then size and titles with what may hold an article after all."""
+    extents: dict[int, tuple[int, bool, bool, int, bool]] = {}
+    for node in reversed(nodes):
+        size, paragraphs, titles, all_size, all_titles = 0, False, False, 0, False
+        for item in node[1]:
+            if isinstance(item, str):
+                size += len(item.strip())
+                all_size += len(item.strip())
+                continue
+            below = extents[id(item)]
+            outside = item[0].endswith("!")
+            if not outside:
+                size += below[0]
+                paragraphs |= below[1] or item[0] == "p"
+                titles |= below[2] or item[0] in TITLES
+            if not outside or item[0][:-1] in MAY_HOLD:
+                all_size += below[3]
+                all_titles |= below[4] or item[0] in TITLES
+        extents[id(node)] = size, paragraphs, titles, all_size, all_titles
+    return extents
+
+
+def _admit(page: Node, nodes: list[Node]) -> None:
     """Marks excluded elements that hold more text than the rest of the page with + instead of !.
 
     Long comments below an article stay out: title and paragraphs stand outside them.
     """
-    rest = None
+    if not any(n[0].endswith("!") and n[0][:-1] in MAY_HOLD for n in nodes):
+        return
+    extents = _extents(nodes)
+    rest, paragraphs, titles = extents[id(page)][:3]
     waiting = [page]
     while waiting:
         for item in waiting.pop()[1]:
             if isinstance(item, str) or item[0] in TEXT_BLOCKS:
                 continue
             if item[0].endswith("!"):
-                if item[0][:-1] not in MAY_HOLD:
+                size, has_paragraphs, has_titles, all_size, all_titles = extents[id(item)]
+                if item[0][:-1] not in MAY_HOLD or all_size <= rest or paragraphs and titles and not all_titles:
                     continue
-                rest = rest or _extent(page, False)
-                size, labels = _extent(item, True)
-                below = "p" in rest[1] and rest[1] & TITLES and not labels & TITLES
-                if size <= rest[0] or below:
-                    continue
-                item[0], rest = f"{item[0][:-1]}+", None
+                item[0] = f"{item[0][:-1]}+"
+                rest, paragraphs, titles = rest + size, paragraphs or has_paragraphs, titles or has_titles
             waiting.append(item)
 
 
 def text_of(node: Node, without: frozenset[tuple[str, int]] = frozenset()) -> str:
     """The node's text in page order without what isn't part of an article, white space as single spaces."""
     parts: list[str] = []
-
-    def gather(node: Node) -> None:
-        for item in node[1]:
-            if isinstance(item, str):
-                parts.append(item)
-            elif not item[0].endswith("!") and not (without and (item[0], _digest(item)) in without):
-                parts.append(" ")
-                gather(item)
-                parts.append(" ")
-
-    gather(node)
+    labels = {label for label, _ in without}
+    waiting = [(item, 1) for item in reversed(node[1])]
+    while waiting:
+        item, level = waiting.pop()
+        if isinstance(item, str):
+            parts.append(item)
+        elif not item[0].endswith("!") and not (level <= LEVELS and item[0] in labels and (item[0], _digest(item)) in without):
+            parts.append(" ")
+            waiting.append((" ", level))
+            waiting += [(below, level + 1) for below in reversed(item[1])]
     return " ".join(html.unescape("".join(parts)).split())
 
 
@@ -168,13 +209,13 @@ def _digest(node: Node) -> int:
     return crc32(text_of(node).encode())
 
 
-def outline(node: Node) -> list:
+def outline(node: Node, level: int = 0) -> list:
     """A page's own wrapper: [label, pages, text length, varying text length, digest or None, children, pages by digest]."""
     children: list = []
-    if node[0].rstrip("!") not in TEXT_BLOCKS and not node[0].endswith("!"):
+    if level < LEVELS and node[0].rstrip("!") not in TEXT_BLOCKS and not node[0].endswith("!"):
         for item in node[1]:
             if not isinstance(item, str):
-                own = outline(item)
+                own = outline(item, level + 1)
                 if children and children[-1][0] == own[0]:
                     children[-1] = _join(children[-1], own, 0)
                 else:
@@ -237,12 +278,13 @@ def merge(a: list, b: list) -> list:
 def article_path(wrapper: list) -> tuple[tuple[str, ...], frozenset[tuple[str, int]]]:
     """Labels from the page down to the article, and the template blocks inside it by label and digest."""
     weight = lambda node: 0 if node[0].endswith("!") else (node[3] if node[4] is None else 0) + node[2] / 1000
-    fixed = lambda node: {(node[0], int(d)) for d, n in node[6].items() if n >= 5 and n >= 0.9 * node[1]}
+    fixed = lambda node: {(node[0], int(d)) for d, n in node[6].items() if node[1] > 1 and n >= 0.9 * node[1]}
     path, node, template = [], wrapper, set()
     while node[0] not in ("article", "main") and not any(c[0] in ("h1", "h2", "p") for c in node[5]):
         inner = [c for c in node[5] if c[0].rstrip("+") in CONTAINERS and weight(c)]
         best = max(inner, key=lambda c: (c[0] in ("article", "main"), weight(c)), default=None)
-        if best is None or weight(best) < 0.6 * weight(node) and best[0] not in ("article", "main"):
+        own = node[2] - sum(c[2] + node[1] for c in node[5] if not c[0].endswith("!"))
+        if best is None or best[0] not in ("article", "main") and (weight(best) < 0.6 * weight(node) or own > 0.1 * node[2]):
             break
         path.append(best[0])
         node = best
