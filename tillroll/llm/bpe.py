@@ -23,9 +23,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Splits as the pattern published with the rank files does. Words come first and never give
-#: letters back, which halves the time; the alternatives begin with different characters.
-PATTERN = r""" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
+#: The split pattern published with the rank files.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Pre-tokens whose ids a worker remembers before it starts afresh.
 REMEMBERED = 100_000
