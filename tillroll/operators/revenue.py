@@ -143,6 +143,40 @@ def monthly_revenue_yoy(star: Star) -> DataFrame:
             .orderBy("year_month"))
 
 
+def revenue_change_drivers(star: Star) -> DataFrame:
+    """Each month's revenue change on the year before, split into its causes.
+
+    For products sold in both months, volume is the change in units at last
+    year's mean price, and price is the rest. Products sold in only one of them
+    are new or dropped; returns and other lines that aren't sales make up the
+    remainder. The five add up to the change. The fact is read once: a month's
+    sums per product also serve the month a year later.
+    """
+    is_sale = (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+    sums = star.fact.groupBy(month_index(fact_month(star)).alias("month"), "product_id").agg(
+        F.sum("line_revenue").alias("all"), F.sum(F.when(is_sale, F.col("quantity"))).alias("q"),
+        F.sum(F.when(is_sale, F.col("line_revenue"))).alias("r"))
+    both = sums.withColumn("now", F.lit(True)).unionByName(
+        sums.withColumn("month", F.col("month") + 12).withColumn("now", F.lit(False)))
+    side = lambda c, now: F.coalesce(F.sum(F.when(F.col("now") == now, F.col(c))), F.lit(0))
+    products = both.groupBy("month", "product_id").agg(
+        *[side(c, now).alias(f"{c}{int(now)}") for c in ("all", "q", "r") for now in (False, True)],
+        F.bool_or("now").alias("has_now"), F.bool_or(~F.col("now")).alias("has_before"))
+    q0, q1, r0, r1 = (F.col(c).cast("double") for c in ("q0", "q1", "r0", "r1"))
+    total = lambda c, where=F.lit(True): F.coalesce(F.sum(F.when(where, c)).cast("double"), F.lit(0.0))
+    kept = (q0 > 0) & (q1 > 0)
+    months = products.groupBy("month").agg(
+        total(F.col("all1") - F.col("all0")).alias("revenue_change"),
+        total((q1 - q0) * r0 / F.nullif(q0, F.lit(0.0)), kept).alias("volume_effect"),
+        total(r1 - q1 * r0 / F.nullif(q0, F.lit(0.0)), kept).alias("price_effect"),
+        total(F.col("r1"), q0 == 0).alias("new_products"),
+        total(-F.col("r0"), q1 == 0).alias("dropped_products"),
+        total(F.col("all1") - F.col("r1") - F.col("all0") + F.col("r0")).alias("other_effect"),
+        F.bool_or("has_now").alias("has_now"), F.bool_or("has_before").alias("has_before"))
+    name = F.format_string("%04d-%02d", F.floor((F.col("month") - 1) / 12), (F.col("month") - 1) % 12 + 1)
+    return months.where("has_now and has_before").select(name.alias("year_month"), *months.columns[1:7]).orderBy("year_month")
+
+
 def pareto_product_share(star: Star) -> DataFrame:
     """Cumulative revenue share of products ranked by positive net revenue.
 
@@ -250,6 +284,23 @@ FROM m a LEFT JOIN m b ON b.ms = a.ms - INTERVAL 1 YEAR
 ORDER BY a.year_month
 """
 
+REVENUE_CHANGE_DRIVERS_SQL = f"""{_WITH},
+lines AS (SELECT *, date_trunc('month', date_key) AS m, quantity > 0 AND unit_price > 0 AS sale FROM fact),
+months AS (SELECT m, CAST(sum(line_revenue) AS DOUBLE) AS rev,
+  CAST(COALESCE(sum(line_revenue) FILTER (NOT sale), 0) AS DOUBLE) AS other FROM lines GROUP BY m),
+sold AS (SELECT m, product_id, CAST(sum(quantity) AS DOUBLE) AS q, CAST(sum(line_revenue) AS DOUBLE) AS r
+  FROM lines WHERE sale GROUP BY ALL),
+pairs AS (SELECT COALESCE(a.m, b.m + INTERVAL 1 YEAR) AS m, a.q AS q1, a.r AS r1, b.q AS q0, b.r AS r0
+  FROM sold a FULL JOIN sold b ON a.product_id IS NOT DISTINCT FROM b.product_id AND a.m = b.m + INTERVAL 1 YEAR),
+effects AS (SELECT m, sum((q1 - q0) * r0 / q0) AS volume, sum(r1 - q1 * r0 / q0) AS price,
+  sum(r1) FILTER (q0 IS NULL) AS new, -sum(r0) FILTER (q1 IS NULL) AS dropped FROM pairs GROUP BY m)
+SELECT strftime(a.m, '%Y-%m') AS year_month, a.rev - b.rev AS revenue_change, COALESCE(volume, 0) AS volume_effect,
+  COALESCE(price, 0) AS price_effect, COALESCE(new, 0) AS new_products, COALESCE(dropped, 0) AS dropped_products,
+  a.other - b.other AS other_effect
+FROM months a JOIN months b ON a.m = b.m + INTERVAL 1 YEAR LEFT JOIN effects e ON e.m = a.m
+ORDER BY 1
+"""
+
 PARETO_PRODUCT_SHARE_SQL = f"""{_WITH},
 p AS (SELECT product_id, sum(line_revenue) AS net FROM fact GROUP BY product_id HAVING sum(line_revenue) > 0)
 SELECT product_id,

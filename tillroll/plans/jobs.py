@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.model import Star
-from tillroll.operators import star as star_sql
+from tillroll.operators import star as star_ops
 from tillroll.operators import (approx, baskets, cleaning, customers, deliveries, filters, invoices, learning,
                                 migration, quality, recommendations, revenue, sliced)
-from tillroll.plans import dashboard, retention, storage, tracing, warehouse
+from tillroll.plans import dashboard, publishing, retention, storage, tracing, warehouse
 from tillroll.sources import exports, feeds
 
 DEFAULT_SLICE = sliced.DEFAULT_SLICE
@@ -38,6 +38,7 @@ log = logging.getLogger(__name__)
 _lock = threading.Lock()
 _built: dict[tuple[str, str], tuple[int, str]] = {}
 _indexes: dict[str, str] = {}
+_stars: dict[str, tuple[SparkSession, Star]] = {}
 
 
 def _build_warehouse(spark: SparkSession, data_dir: str, digest: int) -> DataFrame:
@@ -65,7 +66,12 @@ def warehouse_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def stored_star(spark: SparkSession, data_dir: str) -> Star:
-    return warehouse.load_star(spark, warehouse_root(spark, data_dir))
+    """The stored star for ``data_dir``. Its folder never changes once built, so
+    a session lists the files of each table only once."""
+    root = warehouse_root(spark, data_dir)
+    if root not in _stars or _stars[root][0] is not spark:
+        _stars[root] = (spark, warehouse.load_star(spark, root))
+    return _stars[root][1]
 
 
 def _write_and_read(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
@@ -180,7 +186,7 @@ def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The same question in DuckDB SQL over the feed tables, for the tests.
 RUN_SQL_SQL = f"""
-WITH fact AS ({star_sql.FACT_INVOICE_LINE_SQL}), dim_customer AS ({star_sql.DIM_CUSTOMER_SQL})
+WITH fact AS ({star_ops.FACT_INVOICE_LINE_SQL}), dim_customer AS ({star_ops.DIM_CUSTOMER_SQL})
 SELECT strftime(f.date_key, '%Y-%m') AS year_month, CAST(count(*) AS BIGINT) AS lines,
   CAST(round(sum(f.line_revenue), 2) AS DOUBLE) AS revenue
 FROM fact f JOIN dim_customer c ON f.customer_id = c.customer_id
@@ -201,6 +207,24 @@ def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_lines()
 
 
+def publish_star_version(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Publish the star as it stood ``days`` before the latest line arrived, then
+    the one of today, and report what changed in each table."""
+    lines = feeds.read_feed_lines(spark, data_dir)
+    cutoff = lines.agg(F.max("received_at") - F.make_dt_interval(F.lit(days))).scalar()
+    base = storage.new_run_dir(spark, "published")
+    publishing.publish_star(spark, lines.where((F.col("feed") == feeds.LEGACY_FEED) | (F.col("received_at") < cutoff)), base)
+    publishing.publish_star(spark, lines, base)
+    return publishing.star_changes(publishing.published_star(spark, base, back=1), publishing.published_star(spark, base))
+
+
+def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the customer dimension with history and return it."""
+    path = f"{storage.new_run_dir(spark, 'history')}/dim_customer_history"
+    storage.write_table(star_ops.dim_customer_history(stored_star(spark, data_dir).stg), path)
+    return spark.read.parquet(path)
+
+
 def anonymise_inactive_customers(spark: SparkSession, data_dir: str, inactive_days: int = 730) -> DataFrame:
     """Build a star of its own, remove the identity of long inactive buyers from
     all its tables, and return its fact."""
@@ -301,6 +325,10 @@ def monthly_revenue_yoy(spark, data_dir):
     return revenue.monthly_revenue_yoy(stored_star(spark, data_dir))
 
 
+def revenue_change_drivers(spark, data_dir):
+    return revenue.revenue_change_drivers(stored_star(spark, data_dir))
+
+
 def product_price_changes(spark, data_dir):
     return revenue.product_price_changes(stored_star(spark, data_dir))
 

@@ -19,7 +19,11 @@ across loads, which is exactly what a full rebuild would give.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +41,9 @@ VIEWS = ("v_sales", "v_returns", "v_daily_revenue", "v_monthly_revenue", "v_coun
          "v_top_products", "v_top_customers", "v_rfm", "v_cohort_pairs", "v_cohort_sizes",
          "v_cohort_retention", "v_product_pairs")
 
+CUSTOMER_SCHEMA = "customer_id string, country string"
+DATE_SCHEMA = "date_key date, year int, month int, day int, year_month string"
+
 # Bloom filters let a lookup by customer, product or invoice skip row groups in every month.
 LOOKUP_FILTERS = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ("customer_id", "product_id", "invoice_no")} | {
     "parquet.bloom.filter.adaptive.enabled": "true"}
@@ -96,29 +103,57 @@ def _only_full_build(table: DataFrame) -> bool:
     return all("/load_id=0/" in f for f in table.inputFiles())
 
 
+class StoredStar(Star):
+    """The star under ``root``, every load merged. A table is opened when it is
+    first asked for, so a query pays only for the tables that it reads."""
+
+    def __init__(self, spark: SparkSession | None = None, root: str = "", **tables: DataFrame | None):
+        self.__dict__.update(tables, _spark=spark, _root=root)
+
+    def _open(self, name: str, schema: str) -> DataFrame:
+        return self._spark.read.schema(f"{schema}, load_id int").parquet(_p(self._root, name))
+
+    def _distinct(self, name: str, schema: str) -> DataFrame:
+        stored = self._open(name, schema)
+        return stored.drop("load_id") if _only_full_build(stored) else stored.drop("load_id").distinct()
+
+    @cached_property
+    def stg_raw(self) -> DataFrame:
+        return self._open("stg_invoice_raw", RAW_STAGED_SCHEMA).drop("load_id")
+
+    @cached_property
+    def stg(self) -> DataFrame:
+        return self._open("stg_invoice", STAGED_SCHEMA).drop("load_id")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self._open("fact_invoice_line", f"{FACT_SCHEMA}, year_month string").drop("load_id")
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return self._distinct("dim_customer", CUSTOMER_SCHEMA)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return self._distinct("dim_date", DATE_SCHEMA)
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        stored = self._open("dim_product", "product_id string, product_name string")
+        if _only_full_build(stored):
+            return stored.drop("load_id")
+        return stored.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
+
+
 def load_star(spark: SparkSession, root: str) -> Star:
     """The stored star, with every load merged."""
-    stg = spark.read.schema(f"{STAGED_SCHEMA}, load_id int").parquet(_p(root, "stg_invoice")).drop("load_id")
-    fact = (spark.read.schema(f"{FACT_SCHEMA}, year_month string, load_id int")
-            .parquet(_p(root, "fact_invoice_line")).drop("load_id"))
-    dim_customer = (spark.read.schema("customer_id string, country string, load_id int")
-                    .parquet(_p(root, "dim_customer")))
-    dim_date = (spark.read.schema("date_key date, year int, month int, day int, year_month string, load_id int")
-                .parquet(_p(root, "dim_date")))
-    dim_product = (spark.read.schema("product_id string, product_name string, load_id int")
-                   .parquet(_p(root, "dim_product")))
-    single = all(_only_full_build(t) for t in (dim_customer, dim_date, dim_product))
-    dim_customer = dim_customer.select("customer_id", "country")
-    dim_date = dim_date.drop("load_id")
-    dim_product = dim_product.select("product_id", "product_name")
-    if not single:
-        # Increments add pairs, days and smaller names; merge them with the build.
-        dim_customer = dim_customer.distinct()
-        dim_date = dim_date.distinct()
-        dim_product = dim_product.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
-    raw = spark.read.schema(f"{RAW_STAGED_SCHEMA}, load_id int").parquet(_p(root, "stg_invoice_raw")).drop("load_id")
-    return Star(stg=stg, dim_customer=dim_customer, dim_product=dim_product, dim_date=dim_date,
-                fact=fact, stg_raw=raw)
+    return StoredStar(spark, root)
+
+
+def _side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Runs independent steps at the same time, so that the small ones don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [done.result() for done in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
 
 
 def _write_star_load(spark: SparkSession, feed_lines: DataFrame, root: str, load_id: int,
@@ -134,11 +169,14 @@ def _write_star_load(spark: SparkSession, feed_lines: DataFrame, root: str, load
     if existing is not None:
         cust = cust.join(existing.dim_customer, ["customer_id", "country"], "left_anti")
         days = days.join(existing.dim_date.select("date_key"), "date_key", "left_anti")
-    _write_load(cust, _p(root, "dim_customer"), load_id, [])
-    _write_load(new_star.dim_product, _p(root, "dim_product"), load_id, [])
-    _write_load(days, _p(root, "dim_date"), load_id, [])
     fact = clustered_fact(new_star.fact)
-    _write_load(fact, _p(root, "fact_invoice_line"), load_id, ["year_month"], LOOKUP_FILTERS)
+    _side_by_side(
+        spark,
+        lambda: _write_load(fact, _p(root, "fact_invoice_line"), load_id, ["year_month"], LOOKUP_FILTERS),
+        lambda: _write_load(cust, _p(root, "dim_customer"), load_id, []),
+        lambda: _write_load(new_star.dim_product, _p(root, "dim_product"), load_id, []),
+        lambda: _write_load(days, _p(root, "dim_date"), load_id, []),
+    )
 
 
 def build_star_schema(spark: SparkSession, feed_lines: DataFrame, root: str) -> DataFrame:
@@ -149,8 +187,8 @@ def build_star_schema(spark: SparkSession, feed_lines: DataFrame, root: str) ->
     _write_star_load(spark, feed_lines, root, 0, None)
     star = load_star(spark, root)
     stored = (star.stg_raw, star.stg, star.dim_customer, star.dim_product, star.dim_date, star.fact)
-    counts = [(name, table.count()) for name, table in zip(TABLES, stored)]
-    return spark.createDataFrame(counts, "tbl string, n_rows bigint")
+    counts = _side_by_side(spark, *[table.count for table in stored])
+    return spark.createDataFrame(list(zip(TABLES, counts)), "tbl string, n_rows bigint")
 
 
 def build_star_from_csv(spark: SparkSession, paths, root: str, aliases: dict[str, str] | None = None) -> Star:
@@ -172,11 +210,9 @@ def refresh_star(spark: SparkSession, new_lines: DataFrame, root: str, load_id:
     if load_id <= 0:
         raise ValueError("load ids of increments start at 1")
     existing = load_star(spark, root)
-    existing = Star(stg=existing.stg, dim_customer=_other_loads(spark, root, "dim_customer", load_id,
-                                                               "customer_id string, country string"),
+    existing = Star(stg=existing.stg, dim_customer=_other_loads(spark, root, "dim_customer", load_id, CUSTOMER_SCHEMA),
                     dim_product=existing.dim_product,
-                    dim_date=_other_loads(spark, root, "dim_date", load_id,
-                                          "date_key date, year int, month int, day int, year_month string"),
+                    dim_date=_other_loads(spark, root, "dim_date", load_id, DATE_SCHEMA),
                     fact=existing.fact, stg_raw=existing.stg_raw)
     _write_star_load(spark, new_lines, root, load_id, existing)
     return load_star(spark, root)
