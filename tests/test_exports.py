@@ -3,13 +3,15 @@
 import datetime as dt
 import io
 import re
+import tracemalloc
 import zipfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tillroll.model import BUSINESS_COLUMNS
 from tillroll.operators.cleaning import load_raw_lines
-from tillroll.sources.exports import read_csv_invoices, read_export_lines, read_invoices, read_xlsx_invoices
+from tillroll.sources.exports import _decode_files, header_lookup, read_csv_invoices, read_export_lines, read_invoices, read_xlsx_invoices
 
 ALIASES = {"InvoiceNo": "Invoice", "UnitPrice": "Price", "CustomerID": "Customer ID"}
 
@@ -107,6 +109,30 @@ def test_workbook_without_references(spark):
     assert len(rows) == 4 and len(set(rows)) == 2
 
 
+def repeated_workbook(n):
+    """The made-up workbook with its last row n times."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(make_workbook())) as old, zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            if name.endswith("sheet1.xml"):
+                last = re.search(r'<row r="3">.*?</row>', text)[0]
+                text = text.replace(last, "".join(re.sub(r'r="([A-H]?)3"', rf'r="\g<1>{i}"', last) for i in range(3, n + 3)))
+            new.writestr(name, text)
+    return buf.getvalue()
+
+
+def test_long_sheets_take_no_more_memory():
+    peaks = []
+    for n in (20_000, 60_000):
+        files = pd.DataFrame({"path": ["a.xlsx"], "content": [repeated_workbook(n)]})
+        tracemalloc.start()
+        assert sum(map(len, _decode_files(header_lookup(ALIASES))([files]))) == n + 1
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0]
+
+
 def test_damaged_cells_cost_only_themselves(spark):
     """Made-up damage: a date far out of range, a shared text that doesn't exist, and a number that is none."""
     damage = {"44647.5": "99999999999", '<c r="C2" t="s"><v>10<': '<c r="C2" t="s"><v>999<', "<v>2.5<": "<v>two<"}

@@ -101,6 +101,18 @@ def _decode_files(lookup: dict[str, str]):
                 return "TRUE" if v == "1" else "FALSE"
             return serial_text(v) if int(c.get("s", "0")) in date_styles else number_text(v)
 
+        def elements(file, name):
+            """The file's elements of one name as they are read; each is let go before the next."""
+            open_elements = []
+            for event, element in ET.iterparse(file, ("start", "end")):
+                if event == "start":
+                    open_elements.append(element)
+                    continue
+                open_elements.pop()
+                if element.tag == f"{ns}{name}":
+                    yield element
+                    open_elements[-1].remove(element)
+
         def workbook_rows(content):
             z = zipfile.ZipFile(io.BytesIO(content))
             names = set(z.namelist())
@@ -113,8 +125,8 @@ def _decode_files(lookup: dict[str, str]):
                 posixpath.join("xl", target))
             shared = []
             if "xl/sharedStrings.xml" in names:
-                sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-                shared = [text_of(si) for si in sst.iter(f"{ns}si")]
+                with z.open("xl/sharedStrings.xml") as file:
+                    shared = [text_of(si) for si in elements(file, "si")]
             date_styles = set()
             if "xl/styles.xml" in names:
                 styles = ET.fromstring(z.read("xl/styles.xml"))
@@ -125,20 +137,20 @@ def _decode_files(lookup: dict[str, str]):
                     fid = int(xf.get("numFmtId", "0"))
                     if fid in DATE_FORMAT_IDS or (fid in custom and is_date_code(custom[fid])):
                         date_styles.add(i)
-            sheet = ET.fromstring(z.read(sheet_path))
             line_no = 0
-            for row in sheet.iter(f"{ns}row"):
-                # A row or cell without a reference follows the one before it.
-                line_no = int(row.get("r", line_no + 1))
-                cells, at = {}, -1
-                for c in row.iter(f"{ns}c"):
-                    try:
-                        value = cell_text(c, shared, date_styles)
-                    except (ValueError, OverflowError, IndexError):  # a damaged cell costs only itself
-                        value = c.findtext(f"{ns}v")
-                    at = col_index(c.get("r")) if c.get("r") else at + 1
-                    cells[at] = value
-                yield line_no, cells
+            with z.open(sheet_path) as sheet:
+                for row in elements(sheet, "row"):
+                    # A row or cell without a reference follows the one before it.
+                    line_no = int(row.get("r", line_no + 1))
+                    cells, at = {}, -1
+                    for c in row.iter(f"{ns}c"):
+                        try:
+                            value = cell_text(c, shared, date_styles)
+                        except (ValueError, OverflowError, IndexError):  # a damaged cell costs only itself
+                            value = c.findtext(f"{ns}v")
+                        at = col_index(c.get("r")) if c.get("r") else at + 1
+                        cells[at] = value
+                    yield line_no, cells
 
         def csv_rows(content):
             csv.field_size_limit(2**31 - 1)  # a field may be as long as its file
@@ -176,8 +188,9 @@ def _decode_files(lookup: dict[str, str]):
 def read_export_lines(files: DataFrame, aliases: dict[str, str]) -> DataFrame:
     """Raw text lines of every landing file, under the engine's column names.
 
-    Each file is decoded whole in one task, so single exports should stay
-    within a task's memory; very large CSV exports belong in
+    Each file is decoded in one task, which holds the file's bytes. The rows of
+    a workbook are read one after another, so a large sheet takes no more memory
+    than its file and its shared texts. Very large CSV exports belong in
     :func:`read_csv_invoices`, whose scan splits them. A file without
     ``Description`` yields NULL descriptions. A damaged file yields the lines
     before the damage, then one row without a line number that names the
