@@ -89,9 +89,19 @@ def test_approx_contracts(spark, small_dir):
         assert t >= 8 and abs(est - t) <= 0.1 * t
 
 
-def test_sampling_rate_falls_with_support():
-    assert approx.sample_rate(50) == 1.0
-    assert approx.sample_rate(1_000_000) < 0.01
+@pytest.mark.parametrize("buckets", [1 << 20, 64, 1])
+def test_pairs_from_buckets_equal_the_exact_counts_however_full_the_buckets_are(spark, small_dir, buckets):
+    star = jobs.stored_star(spark, small_dir)
+    expected = [(r.product_a, r.product_b, r.together) for r in baskets.product_pairs(star, 8).collect()]
+    found = approx.approx_product_pairs(star, min_support=8, buckets=buckets).collect()
+    assert expected and [tuple(r) for r in found] == expected
+
+
+def test_every_two_products_of_a_large_invoice_meet_once(spark):
+    items = spark.range(25).selectExpr("'i' AS invoice_no", "id * 7 AS code").union(spark.sql("SELECT 'j', x FROM VALUES (1L), (2L) AS t(x)"))
+    met = [(min(a, b), max(a, b)) for r in baskets.basket_cells(items, block=4).collect() for a in r.left for b in r.right
+           if not r.same or a < b]
+    assert sorted(met) == sorted([(a * 7, b * 7) for a in range(25) for b in range(a + 1, 25)] + [(1, 2)])
 
 
 @pytest.mark.parametrize("name", ["customer_kmeans_segments", "next_month_revenue_forecast",

@@ -4,8 +4,8 @@
 * spend quantiles: Greenwald-Khanna (``percentile_approx``), no global sort;
 * heavy-hitter products: mergeable Misra-Gries summaries, one pass, memory
   bounded by the number of counters per task;
-* pair counts: exact counts over a deterministic sample of invoices whose rate
-  follows from the error bound (all invoices at small supports).
+* pair counts: a first pass counts pairs in a fixed number of hash buckets, and only
+  pairs in buckets that reach the support are counted one by one.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from tillroll.model import Star
 from tillroll.operators import baskets as basket_ops
 from tillroll.operators.customers import rfm_exact
 from tillroll.operators.revenue import fact_month
+from tillroll.plans.storage import shared_dir
 
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -82,22 +83,29 @@ def approx_top_products(star: Star, report_share: float = 0.004, counters: int =
             .orderBy(F.desc("lines_approx"), "product_id"))
 
 
-def sample_rate(min_support: int, rel_error: float = 0.1, sigmas: float = 6.0) -> float:
-    """Invoice sampling rate keeping counts near the threshold within
-    ``rel_error`` at ``sigmas`` standard deviations."""
-    needed = (sigmas / rel_error) ** 2 / (0.8 * min_support)
-    return min(1.0, needed)
-
-
-def approx_product_pairs(star: Star, min_support: int = 50, seed: int = 17) -> DataFrame:
-    """Pair counts estimated from a deterministic hash sample of invoices,
-    scaled back up. Pairs whose estimate reaches ``min_support`` are returned."""
-    rate = sample_rate(min_support)
-    items = basket_ops.frequent_basket_items(basket_ops.baskets(star.fact), int(0.8 * min_support))
-    if rate < 1.0:
-        bucket = F.pmod(F.xxhash64(F.lit(seed), "invoice_no"), F.lit(1_000_000))
-        items = items.where(bucket < F.lit(int(rate * 1_000_000)))
-    est = (basket_ops.basket_pairs(items).groupBy("product_a", "product_b")
-           .agg((F.count("*") / F.lit(rate)).alias("together_approx")))
-    return est.where(F.col("together_approx") >= min_support).orderBy(
-        F.desc("together_approx"), "product_a", "product_b")
+def approx_product_pairs(star: Star, min_support: int = 50, buckets: int = 1 << 20) -> DataFrame:
+    """Pairs of products on at least ``min_support`` common invoices, found by
+    hash buckets.
+
+    A pair can't be on more invoices than its bucket counts, so pairs in other
+    buckets need no counter of their own. The first pass therefore shuffles at
+    most ``buckets`` counts a task, however many different pairs there are, and
+    so is the list of full buckets that goes to every task. Products are compared by 64-bit
+    hashes: the counts are exact unless two frequent products share one.
+    """
+    shared_dir(star.fact.sparkSession)  # checkpoints go to the session's shared folder
+    items = basket_ops.frequent_basket_items(basket_ops.baskets(star.fact), min_support)
+    pairs = (basket_ops.basket_cells(items.select("invoice_no", F.xxhash64("product_id").alias("code"))).checkpoint()
+             .select("same", "right", F.explode("left").alias("a")).select("same", "a", F.explode("right").alias("b"))
+             .where(~F.col("same") | (F.col("a") < F.col("b")))
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+             .withColumn("bucket", F.pmod(F.col("a").bitwiseXOR(F.shiftrightunsigned("b", 20)), F.lit(buckets))))
+    full = pairs.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") >= min_support).select("bucket")
+    counted = (pairs.join(F.broadcast(full), "bucket", "left_semi").groupBy("a", "b").agg(F.count("*").alias("n"))
+               .where(F.col("n") >= min_support))
+    names = star.dim_product.select("product_id", F.xxhash64("product_id").alias("code"))
+    first, second = (names.select(F.col("code").alias(c), F.col("product_id").alias(f"name_{c}")) for c in "ab")
+    return (counted.join(first, "a").join(second, "b")
+            .select(F.least("name_a", "name_b").alias("product_a"), F.greatest("name_a", "name_b").alias("product_b"),
+                    F.col("n").cast("double").alias("together_approx"))
+            .orderBy(F.desc("together_approx"), "product_a", "product_b"))
