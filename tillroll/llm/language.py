@@ -27,6 +27,8 @@ PIECE = 8
 WORD = 24
 SLOTS = 1 << 20
 UNKNOWN = "und"
+#: Parts of a language that the training texts are first picked from.
+PARTS = 64
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -188,8 +190,12 @@ def train(docs: DataFrame, ranks_path: str | None = None, max_rows: int = 400) -
     """
     vocabulary = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS))
     ids = docs.where("text is not null and lang is not null").select("doc_id", "lang")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = ids.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= max_rows).select("doc_id")
+    # First within parts of a language: no task sorts all rows of a common one.
+    first = lambda rows, *keys: (
+        rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("hash", "doc_id"))).where(F.col("place") <= max_rows)
+    )
+    hashed = ids.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"), F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"))
+    picked = first(first(hashed, "lang", "part"), "lang").select("doc_id")
     sample = docs.select("doc_id", "text", "lang").where("lang is not null").join(F.broadcast(picked), "doc_id")
     found = sample.orderBy("doc_id").toArrow()
     if not len(found):
