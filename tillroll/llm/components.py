@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import shuffled, stored
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
     """Connects each node's neighbours to the smallest node among them: the larger ones, or the smaller ones and itself."""
     both = edges.union(edges.select("b", "a")).toDF("a", "b") if large else edges
     least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-    joined = both.join(least, "a")
+    joined = both.join(shuffled(least), "a")
     if large:
         out = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:

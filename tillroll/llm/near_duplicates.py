@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import words as W
 from tillroll.llm.components import components
 from tillroll.llm.members import Members
-from tillroll.llm.tables import small_batches, stored
+from tillroll.llm.tables import shuffled, small_batches, stored
 
 #: The frequency table counts shingles by this many bits of their hash, in PARTS parts.
 BITS, PARTS = 20, 16
@@ -182,17 +182,17 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
     place = F.struct("doc_id", "n", "at")
     heads = found.groupBy("shingle").agg(F.min(place).alias("h"))
-    to_head = found.select("shingle", place.alias("x")).join(heads, "shingle").where(F.col("x.doc_id") > F.col("h.doc_id"))
+    to_head = found.select("shingle", place.alias("x")).join(shuffled(heads), "shingle").where(F.col("x.doc_id") > F.col("h.doc_id"))
     to_head = to_head.where(_may_link("x", "h", percent)).select(F.col("x.doc_id").alias("a"), F.col("h.doc_id").alias("b"))
     links = verified(matched(to_head, distinct), docs, size, percent)
 
-    placed = found.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    placed = found.join(shuffled(components(links)).withColumnRenamed("id", "doc_id"), "doc_id", "left")
     placed = stored(placed.withColumn("component", F.coalesce("component", "doc_id")), "lookups")
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    open_lookups = placed.join(split, "shingle", "left_semi")
+    open_lookups = placed.join(shuffled(split), "shingle", "left_semi")
     a, b = open_lookups.alias("a"), open_lookups.alias("b")
     apart = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
-    pairs = a.join(b, apart & _may_link("a", "b", percent)).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+    pairs = a.join(shuffled(b), apart & _may_link("a", "b", percent)).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
     whole = components(links.union(verified(matched(pairs, distinct), docs, size, percent)))
 
     by_copy = copies.join(whole.withColumnRenamed("id", "first"), "first", "left").select(*key, F.coalesce("component", "first").alias("component"))

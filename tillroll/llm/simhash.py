@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.skew import salted_join
 from tillroll.llm.components import components
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import shuffled, stored
 
 #: Shingles hashed at a time, so that a long text takes little memory.
 SHINGLES = 1 << 16
@@ -94,7 +94,7 @@ def _meeting_points(members: DataFrame, masks: list[int], radius: int) -> DataFr
     around = spark.createDataFrame([(v, f, close) for v, fs in flips.items() for f, close in fs], "v int, flip long, close boolean")
     points = members.join(F.broadcast(around), "v").select("v", "bits", "close", F.col("bits").bitwiseXOR(F.col("flip")).alias("point"))
     least = points.where("close").groupBy("v", "point").agg(F.min("bits").alias("least"))
-    return points.join(least, ["v", "point"]).where("bits <> least").select(F.col("bits").alias("a"), F.col("least").alias("b")).distinct()
+    return points.join(shuffled(least), ["v", "point"]).where("bits <> least").select(F.col("bits").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def links(distinct: DataFrame, radius: int) -> DataFrame:
@@ -107,19 +107,19 @@ def links(distinct: DataFrame, radius: int) -> DataFrame:
     keys = F.array(*[F.struct(F.lit(v).alias("v"), F.col("bits").bitwiseAND(F.lit(_signed(m))).alias("key")) for v, m in enumerate(masks)])
     rows = distinct.select("bits", F.explode(keys).alias("at")).select("bits", "at.v", "at.key")
     heads = rows.groupBy("v", "key").agg(F.min("bits").alias("head"), F.count("*").alias("size")).where("size > 1").drop("size")
-    shared = stored(rows.join(heads, ["v", "key"]), "buckets")
+    shared = stored(rows.join(shuffled(heads), ["v", "key"]), "buckets")
     to_head = shared.where((F.col("bits") != F.col("head")) & _near(F.col("bits"), F.col("head"), radius))
     edges = stored(to_head.select(F.col("bits").alias("a"), F.col("head").alias("b")).distinct(), "links")
 
-    placed = shared.join(components(edges).withColumnRenamed("id", "bits"), "bits", "left")
+    placed = shared.join(shuffled(components(edges)).withColumnRenamed("id", "bits"), "bits", "left")
     placed = stored(placed.select("v", "key", "bits", F.coalesce("component", "bits").alias("component")), "buckets")
     several = placed.groupBy("v", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-    undecided = stored(placed.join(several.where("low < high").drop("low", "high"), ["v", "key"]), "buckets")
+    undecided = stored(placed.join(shuffled(several.where("low < high").drop("low", "high")), ["v", "key"]), "buckets")
     small, large = undecided.where(F.col("size") <= MOST_PAIRED), undecided.where(F.col("size") > MOST_PAIRED)
     a, b = small.alias("a"), small.alias("b")
     apart = (F.col("a.v") == F.col("b.v")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.bits") < F.col("b.bits"))
     apart &= (F.col("a.component") != F.col("b.component")) & _near(F.col("a.bits"), F.col("b.bits"), radius)
-    pairs = a.join(b, apart).select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b"))
+    pairs = a.join(shuffled(b), apart).select(F.col("a.bits").alias("a"), F.col("b.bits").alias("b"))
     return components(edges.union(pairs).union(_meeting_points(large.select("v", "bits"), masks, radius)))
 
 
@@ -133,7 +133,7 @@ def similar_fingerprints(docs: DataFrame, size: int = 4, radius: int = 4) -> Dat
     signed = stored(fingerprints(docs, size), "fingerprints")
     first = stored(signed.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct")
     whole = links(first.select("bits"), radius).withColumnRenamed("id", "bits")
-    placed = first.join(whole, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    placed = first.join(shuffled(whole), "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     least = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = stored(placed.join(least, "component").select("bits", "component_id"), "components")
+    named = stored(placed.join(shuffled(least), "component").select("bits", "component_id"), "components")
     return salted_join(signed, named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
