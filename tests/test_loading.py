@@ -1,9 +1,11 @@
-"""Loading raw lines at size."""
+"""Loading raw lines at size: compiled date parsing, and writing without a sort."""
 
 from pyspark.sql import functions as F
 
 from tests.test_plans import plan_of
 from tillroll.functions.parsing import parse_invoice_ts
+from tillroll.plans import storage, warehouse
+from tillroll.sources import feeds
 
 
 def test_invoice_times_are_parsed_by_compiled_code(spark):
@@ -15,3 +17,18 @@ def test_invoice_times_are_parsed_by_compiled_code(spark):
     assert {r.t: r.ts for r in parsed.collect()} == texts
     # Spark interprets expressions with a lambda row by row.
     assert "lambda" not in plan_of(parsed)
+
+
+def test_raw_lines_are_written_without_a_sort(spark, small_dir, monkeypatch):
+    written = []
+    write = warehouse.write_table
+
+    def noted(df, path, partition_by=None, **more):
+        written.append((path, bool(partition_by), "Union" in plan_of(df)))
+        write(df, path, partition_by, **more)
+
+    monkeypatch.setattr(warehouse, "write_table", noted)
+    warehouse.build_star_schema(spark, feeds.read_feed_lines(spark, small_dir), storage.new_run_dir(spark, "test-raw"))
+    # A union written by a partition column is sorted by it first.
+    assert any(union for _, _, union in written)
+    assert not any(by and union for _, by, union in written)
