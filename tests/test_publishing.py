@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from tests.conftest import FEED_TABLES, rows_of
+from tests.test_plans import plan_of
 from tillroll.operators import cleaning, star
 from tillroll.plans import jobs, publishing, storage, warehouse
 from tillroll.sources import feeds
@@ -41,6 +42,16 @@ def test_repeated_rows_pair_off(spark):
     assert tuple(publishing._changes("t", before.limit(0), after.limit(0)).first()) == ("t", 0, 0, 0, 0)
 
 
+def test_changes_are_found_without_shuffling_text(spark):
+    # Made-up rows that differ only in which column is NULL.
+    before = spark.createDataFrame([("a", None), ("a", "b")], "x string, y string")
+    after = spark.createDataFrame([(None, "a"), ("a", "b")], "x string, y string")
+    changes = publishing._changes("t", before, after)
+    assert tuple(changes.first()) == ("t", 2, 2, 1, 1)
+    shuffled = [line for line in plan_of(changes).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("x#" in line or "y#" in line for line in shuffled)
+
+
 def test_stopped_build_leaves_the_published_star(spark, small_dir, monkeypatch):
     base = storage.new_run_dir(spark, "test-published")
     with pytest.raises(LookupError):
