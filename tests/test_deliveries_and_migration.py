@@ -5,9 +5,11 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
+from tests.test_plans import plan_of
 from tests.test_warehouse import scanned_rows
 from tillroll.operators import customers, deliveries
 from tillroll.plans import jobs
+from tillroll.sources import feeds
 
 LINE = ("1", "A", "mug", "2", "2022-05-01", "1.50", "7", "UK")
 
@@ -24,6 +26,11 @@ def test_repeated_deliveries_count_once(spark):
     assert deliveries.fact_once(reconciled).count() == 4
 
 
+def test_deliveries_are_shuffled_once(spark, small_dir):
+    plan = plan_of(deliveries.reconciled_lines(feeds.read_feed_lines(spark, small_dir)))
+    assert plan.count("Exchange") == 1
+
+
 def test_booked_revenue_is_the_monthly_revenue(spark, small_dir):
     found = jobs.revenue_counted_once(spark, small_dir).collect()
     assert [(r.year_month, r.revenue_booked) for r in found] == [tuple(r) for r in jobs.monthly_revenue(spark, small_dir).collect()]
