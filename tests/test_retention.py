@@ -56,3 +56,19 @@ def test_a_stopped_run_is_completed_by_the_next(spark, lines, monkeypatch):
     everything = spark.read.schema("customer_id string").option("recursiveFileLookup", True).parquet(root)
     held = everything.select(cleaning.buyer_number(F.col("customer_id")).alias("id")).distinct().collect()
     assert not buyers & {r.id for r in held}
+
+
+def test_staging_loads_are_replaced_without_a_sort(spark, lines, monkeypatch):
+    root = storage.new_run_dir(spark, "test-replaced")
+    warehouse.build_star_schema(spark, lines, root)
+    written = {}
+    write = storage.write_table
+
+    def noted(df, path, partition_by=None, **more):
+        written[path.removeprefix(f"{root}/")] = partition_by
+        write(df, path, partition_by, **more)
+
+    monkeypatch.setattr(storage, "write_table", noted)
+    retention.anonymise_inactive_customers(spark, root, DAYS)
+    # Written by a partition column, the rows would be sorted by it first.
+    assert [written[f"{name}/load_id=0"] for name in ("stg_invoice_raw", "stg_invoice")] == [None, None]

@@ -58,6 +58,13 @@ def _without(table: DataFrame, buyers: DataFrame, key: Column, replacement: str
         *[new.alias(c) if c == "customer_id" else c for c in table.columns])
 
 
+def _replace_loads(rows: DataFrame, path: str) -> None:
+    """Replace each load of a staging table by its new rows, one after the other:
+    written together, they would be sorted by load first, a task's whole share at a time."""
+    for load_id in [r.load_id for r in rows.select("load_id").distinct().collect()]:
+        storage.write_table(rows.where(F.col("load_id") == load_id).drop("load_id"), f"{path}/load_id={load_id}")
+
+
 def anonymise_inactive_customers(spark: SparkSession, root: str, inactive_days: int = 730) -> Star:
     """Make every line of an inactive buyer in the star under ``root`` a line without a buyer.
 
@@ -103,9 +110,13 @@ def anonymise_inactive_customers(spark: SparkSession, root: str, inactive_days:
             else:
                 schema = spark.read.parquet(staged).schema
             if f"replaced {name}" not in journal.done:
-                # The fact's new rows cover some months only; those of the other tables are whole.
-                how = {"replace": "dynamic", "options": warehouse.LOOKUP_FILTERS} if name == "fact_invoice_line" else {}
-                storage.write_table(spark.read.schema(schema).parquet(staged), f"{root}/{name}", folders, **how)
+                rows = spark.read.schema(schema).parquet(staged)
+                if name.startswith("stg_"):
+                    _replace_loads(rows, f"{root}/{name}")
+                else:
+                    # The fact's new rows cover some months only; those of the customers are whole.
+                    how = {"replace": "dynamic", "options": warehouse.LOOKUP_FILTERS} if name == "fact_invoice_line" else {}
+                    storage.write_table(rows, f"{root}/{name}", folders, **how)
                 journal.finish(f"replaced {name}")
         # The list itself must not outlive the run.
         storage.write_table(spark.createDataFrame([], "customer_id string"), buyers_path)
