@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.conftest import rows_of
 from tests.test_plans import plan_of
 from tests.test_warehouse import scanned_rows
-from tillroll.operators import customers, deliveries
+from tillroll.operators import customers, deliveries, quality
 from tillroll.plans import jobs
 from tillroll.sources import feeds
 
@@ -31,6 +31,16 @@ def test_deliveries_are_shuffled_once(spark, small_dir):
     assert plan.count("Exchange") == 1
 
 
+def test_repeated_lines_are_shuffled_once(spark):
+    """Made-up deliveries of one line: twice in one file, once in another."""
+    schema = "invoice string, stock_code string, description string, quantity string, invoice_date string, price string, customer_id string, country string, source_file string"
+    lines = spark.createDataFrame([(*LINE, "f"), (*LINE, "f"), (*LINE, "g"), ("2", *LINE[1:], "f")], schema)
+    report = quality.duplicate_line_report(lines)
+    assert [tuple(r) for r in report.collect()] == [(*LINE, 3, 2)]
+    assert report.schema["files"].dataType.typeName() == "long"
+    assert plan_of(quality.duplicate_line_report(lines)).count("Exchange") == 1
+
+
 def test_booked_revenue_is_the_monthly_revenue(spark, small_dir):
     found = jobs.revenue_counted_once(spark, small_dir).collect()
     assert [(r.year_month, r.revenue_booked) for r in found] == [tuple(r) for r in jobs.monthly_revenue(spark, small_dir).collect()]

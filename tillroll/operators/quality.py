@@ -135,9 +135,12 @@ def export_file_quality(files: DataFrame, export_lines: DataFrame) -> DataFrame:
 
 def duplicate_line_report(feed_lines: DataFrame) -> DataFrame:
     """Business lines (eight raw text columns, NULL equal to NULL) that occur
-    more than once across the feeds, with their copy and file counts."""
+    more than once across the feeds, with their copy and file counts.
+
+    The files of a line are gathered, as there are at most as many as exports; a
+    distinct count would shuffle the text of all lines a second time."""
     return (feed_lines.groupBy(*BUSINESS_COLUMNS)
-            .agg(F.count("*").alias("copies"), F.count_distinct("source_file").alias("files"))
+            .agg(F.count("*").alias("copies"), F.size(F.collect_set("source_file")).cast("long").alias("files"))
             .where(F.col("copies") >= 2))
 
 
