@@ -184,3 +184,14 @@ def test_forecast_held_out_month(spark, data_root):
     r = both.agg(F.sum(F.abs(F.col("forecast_revenue") - F.col("actual"))).alias("err"),
                  F.sum("actual").alias("total")).first()
     assert r.err / r.total < 0.9
+
+
+def test_a_larger_fact_is_clustered_by_more_tasks(spark, monkeypatch):
+    from tillroll.plans import warehouse
+
+    monkeypatch.setattr(warehouse, "LINES_PER_RANGE", 100)
+    fact = spark.range(2000).selectExpr("date_add(DATE'2024-01-01', CAST(id % 50 AS INT)) AS date_key", "CAST(id % 7 AS STRING) AS customer_id",
+                                        "CAST(id % 11 AS STRING) AS product_id", "CAST(id AS STRING) AS invoice_no", "id AS quantity",
+                                        "CAST(1 AS DECIMAL(18,4)) AS unit_price", "CAST(id AS DECIMAL(28,4)) AS line_revenue")
+    lines = [r["count"] for r in warehouse.clustered_fact(fact).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(lines) == 2000 and max(lines) <= 200
