@@ -195,3 +195,12 @@ def test_a_larger_fact_is_clustered_by_more_tasks(spark, monkeypatch):
                                         "CAST(1 AS DECIMAL(18,4)) AS unit_price", "CAST(id AS DECIMAL(28,4)) AS line_revenue")
     lines = [r["count"] for r in warehouse.clustered_fact(fact).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(lines) == 2000 and max(lines) <= 200
+
+
+def test_product_names_are_reduced_before_the_smallest_is_sought(spark):
+    from tillroll.operators.star import dim_product
+
+    stg = spark.createDataFrame([("A", "b"), ("A", "a"), ("A", "a"), ("A", None), ("B", None), (None, "c")], "stock_code string, description string")
+    names = dim_product(stg)
+    assert {tuple(r) for r in names.collect()} == {("A", "a"), ("B", None), (None, "c")}
+    assert names._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2
