@@ -204,3 +204,9 @@ def test_product_names_are_reduced_before_the_smallest_is_sought(spark):
     names = dim_product(stg)
     assert {tuple(r) for r in names.collect()} == {("A", "a"), ("B", None), (None, "c")}
     assert names._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2
+
+
+@pytest.mark.parametrize("name", ["rfm_quintile_scores", "monetary_p99_cap"])
+def test_scores_read_the_fact_only_for_the_customers_that_are_written_once(spark, small_dir, name):
+    read = getattr(jobs, name)(spark, small_dir).inputFiles()
+    assert read and not [f for f in read if "/fact_invoice_line/" in f]
