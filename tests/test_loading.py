@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from tests.test_plans import plan_of
 from tillroll.functions.parsing import parse_invoice_ts
+from tillroll.model import BUSINESS_COLUMNS
+from tillroll.operators.cleaning import load_raw_lines
 from tillroll.plans import storage, warehouse
 from tillroll.sources import feeds
 
@@ -32,3 +34,15 @@ def test_raw_lines_are_written_without_a_sort(spark, small_dir, monkeypatch):
     # A union written by a partition column is sorted by it first.
     assert any(union for _, _, union in written)
     assert not any(by and union for _, by, union in written)
+
+
+def test_filters_do_not_parse_an_invoice_time_again(spark):
+    """Only lines with a readable time stay, and its text is parsed in one place of the plan."""
+    columns = ", ".join(f"{c} string" for c in (*BUSINESS_COLUMNS, "source_file"))
+    lines = spark.createDataFrame([("1", " A ", "é", "\t2 ", "2023-01-02 03:04:05.678", "1.5", "7.0", "NA", "f"),
+                                   ("2", "B", None, "2", "2023-02-30", "1.5", None, None, "f"),
+                                   ("3", "B", None, "2", "null", "1.5", None, None, "f")], columns).repartition(2)
+    loaded = load_raw_lines(lines)
+    assert [(r.invoice, r.stock_code, r.description, r.quantity, str(r.invoice_date), r.country) for r in loaded.collect()] == [
+        ("1", "A", "é", 2, "2023-01-02 03:04:05", None)]
+    assert loaded._jdf.queryExecution().optimizedPlan().toString().count("timestamp_ntz") == 1
