@@ -126,3 +126,11 @@ def test_views_answer_sql(spark, lines):
     assert got == spark.table("v_sales").count() + star.fact.where("quantity > 0 AND unit_price <= 0").count()
     named = warehouse.run_sql(spark, "SELECT revenue FROM v_monthly_revenue WHERE year_month = :m", {"m": "2022-05"})
     assert named.count() == 1
+
+
+def test_stored_fact_lines_are_computed_after_the_shuffle(spark, lines):
+    star = star_from_lines(lines)
+    stored = warehouse.clustered_fact_of_staging(star.stg)
+    assert rows_of(stored.collect()) == rows_of(warehouse.clustered_fact(star.fact).collect())
+    shuffled = stored._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert "line_revenue" not in shuffled and "year_month" not in shuffled
